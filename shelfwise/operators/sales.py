@@ -60,3 +60,23 @@ def week_array(weeks: DataFrame, col: str = "week_start_date") -> DataFrame:
 def latest_week(current: DataFrame) -> DataFrame:
     """One row, ``max_week``: the latest week of current sales."""
     return current.agg(F.max("week_start_date").alias("max_week"))
+
+
+def zero_filled_weekly(current: DataFrame, key: str) -> DataFrame:
+    """Units per (``key``, week) for every key seen and every week seen in
+    current sales, 0 where nothing was sold.
+
+    Sums are taken at (key, week) grain with partial aggregation, gathered
+    into one small map per key (bounded by the number of weeks) and
+    exploded against the broadcast week array, so the zero rows are never
+    shuffled.
+    """
+    weeks = week_array(sales_weeks(current))
+    sums = (current.groupBy(key, "week_start_date").agg(F.sum(units()).alias("u"))
+            .groupBy(key).agg(F.map_from_entries(
+                F.collect_list(F.struct("week_start_date", "u"))).alias("m")))
+    return (sums.crossJoin(F.broadcast(weeks))
+            .select(key, "m", F.explode("weeks").alias("week_start_date"))
+            .select(key, "week_start_date",
+                    F.coalesce(F.try_element_at("m", F.col("week_start_date")), F.lit(0))
+                    .cast("long").alias("units")))
