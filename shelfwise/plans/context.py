@@ -31,14 +31,28 @@ class Datasets:
 
     def __init__(self, spark: SparkSession, tables_dir: str, *,
                  as_of: dt.date = DEFAULT_AS_OF,
-                 event: str = DEFAULT_EVENT, prior_event: str = DEFAULT_PRIOR_EVENT):
+                 event: str = DEFAULT_EVENT, prior_event: str = DEFAULT_PRIOR_EVENT,
+                 materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
         self.tables_dir = tables_dir
         self.t = TableSet(spark, tables_dir)
         self.as_of = as_of
         self.event = event
         self.prior_event = prior_event
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialise an intermediate that several steps read.
+
+        With ``spark.checkpoint.dir`` set, the result is checkpointed there:
+        written once, read back by every consumer, and its lineage cut so a
+        lost executor never forces a recompute of the steps before it.
+        Without a checkpoint folder the DataFrame stays lazy.
+        """
+        if not self.materialize or not self.spark.sparkContext.getCheckpointDir():
+            return df
+        return df.checkpoint(eager=True)
+
     # ---- masters -------------------------------------------------------
     @cached_property
     def skus(self) -> DataFrame:
@@ -59,7 +73,7 @@ class Datasets:
     # ---- sales and grid ------------------------------------------------
     @cached_property
     def current_sales(self) -> DataFrame:
-        return sales.latest_sales_rows(self.t.sales_history)
+        return self.keep(sales.latest_sales_rows(self.t.sales_history))
 
     @cached_property
     def weeks(self) -> DataFrame:
@@ -81,8 +95,8 @@ class Datasets:
     def classified(self) -> DataFrame:
         special = (self.festive_weeks.select("week_start_date")
                    .unionByName(self.promo_weeks.select("week_start_date")))
-        return grid.classify_sales(self.current_sales, self.t.sku_master, self.outlets,
-                                   self.t.stock_snapshot, special)
+        return self.keep(grid.classify_sales(self.current_sales, self.t.sku_master, self.outlets,
+                                             self.t.stock_snapshot, special))
 
     # ---- published forecasts and planning --------------------------------
     @cached_property
@@ -107,7 +121,8 @@ class Datasets:
 
     @cached_property
     def plan_full(self) -> DataFrame:
-        return reorder.reorder_plan(self.vectors, self.available, self.skus_loaded, self.context)
+        return self.keep(reorder.reorder_plan(self.vectors, self.available, self.skus_loaded,
+                                              self.context))
 
     @cached_property
     def plan(self) -> DataFrame:
