@@ -22,10 +22,11 @@ the grid (reports, series) then shuffle only their partial results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.sales import units, week_array
+from shelfwise.session import shuffle_partitions
 
 OBSERVED = "observed"
 TRUE_ZERO = "true_zero"
@@ -54,50 +55,83 @@ def low_stock_skus(stock: DataFrame, skus: DataFrame, default_threshold: int = 2
             .where(F.col("warehouse_stock") < F.col("threshold")))
 
 
-def pair_cells(current: DataFrame) -> DataFrame:
-    """Per (SKU, outlet): a map week -> (units, returns, promo flag), nulls as
-    0, and the number of weeks with units > 0.  Bounded by the number of
-    weeks, whatever the volume."""
-    cell = F.struct(units().alias("u"), units("returns").alias("r"),
-                    units("promotional_flag").alias("p"))
-    return (current
-            .groupBy("sku_id", "outlet_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("week_start_date", cell))).alias("cells"),
-                 F.count_if(units() > 0).alias("weeks_sold")))
+def _week_index(current: DataFrame) -> DataFrame:
+    """Distinct weeks with a 0-based position.  One row per week (bounded by
+    the calendar span), so the global window is small."""
+    weeks = current.select("week_start_date").distinct()
+    return weeks.withColumn(
+        "idx", (F.row_number().over(Window.orderBy("week_start_date")) - 1).cast("int"))
 
 
-def outlet_activity(current: DataFrame) -> DataFrame:
-    """Per outlet: weeks whose units over all SKUs are non-zero, and the
-    number of weeks whose units are positive (weeks reported)."""
-    per_week = (current.groupBy("outlet_id", "week_start_date")
-                .agg(F.sum(units()).alias("total")))
-    return (per_week.groupBy("outlet_id")
-            .agg(F.collect_list(F.when(F.col("total") != 0, F.col("week_start_date")))
-                 .alias("active_weeks"),
-                 F.count_if(F.col("total") > 0).alias("weeks_reported")))
+def _week_row(index: DataFrame) -> DataFrame:
+    """One broadcastable row: the sorted week array and the bitmask width."""
+    return index.agg(F.sort_array(F.collect_list("week_start_date")).alias("weeks"),
+                     F.ceil(F.count(F.lit(1)) / 64).cast("int").alias("nwords"))
+
+
+def _bits(keyed: DataFrame, keys: list[str], name: str, width: DataFrame) -> DataFrame:
+    """Per key, the set of week positions ``idx`` as an array of 64-bit words."""
+    words = (keyed.groupBy(*keys, F.expr("CAST(idx div 64 AS INT)").alias("w"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, idx % 64)")).alias("b")))
+    per = words.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("w", "b"))).alias("m"))
+    full = F.transform(F.sequence(F.lit(0), F.col("nwords") - 1),
+                       lambda j: F.coalesce(F.col("m")[j], F.lit(0).cast("long")))
+    return per.crossJoin(F.broadcast(width.select("nwords"))).select(*keys, full.alias(name))
 
 
-def _pairs(current, skus, outlets, stock):
-    """All (SKU, outlet) pairs of current sales with their attributes."""
+def _has_bit(words: str, idx: str = "idx"):
+    """Whether week position ``idx`` is set in the word array ``words``."""
+    return F.coalesce(F.expr(f"(shiftright(element_at({words}, CAST({idx} div 64 AS INT) + 1), "
+                             f"{idx} % 64) & 1) = 1"), F.lit(False))
+
+
+def _pairs(current, skus, outlets, stock, index, width):
+    """All (SKU, outlet) pairs of current sales with what their labels need:
+    category, low-stock flag, channel, the outlet's active weeks (bitmask),
+    weeks sold and reported, and the pair's observed weeks (bitmask)."""
     low = low_stock_skus(stock, skus).select("sku_id").distinct().withColumn("is_low", F.lit(True))
     sku_side = (current.select("sku_id").distinct()
                 .join(skus.select("sku_id", "category"), "sku_id", "left")
                 .join(low, "sku_id", "left")
                 .select("sku_id", "category", F.coalesce("is_low", F.lit(False)).alias("is_low")))
-    outlet_side = (outlet_activity(current)
+    per_week = (current.groupBy("outlet_id", "week_start_date")
+                .agg(F.sum(units()).alias("total"))
+                .join(F.broadcast(index), "week_start_date"))
+    active = _bits(per_week.where(F.col("total") != 0), ["outlet_id"], "active_bits", width)
+    reported = per_week.groupBy("outlet_id").agg(F.count_if(F.col("total") > 0).alias("weeks_reported"))
+    outlet_side = (reported.join(active, "outlet_id", "left")
                    .join(outlets.select("outlet_id", "channel"), "outlet_id", "left"))
+    cells = current.select("sku_id", "outlet_id", "week_start_date", "units_sold").join(
+        F.broadcast(index), "week_start_date")
+    observed = _bits(cells, ["sku_id", "outlet_id"], "observed_bits", width)
+    sold = cells.groupBy("sku_id", "outlet_id").agg(F.count_if(units() > 0).alias("weeks_sold"))
     return (sku_side.crossJoin(outlet_side)
-            .join(pair_cells(current), ["sku_id", "outlet_id"], "left")
+            .join(observed.join(sold, ["sku_id", "outlet_id"]), ["sku_id", "outlet_id"], "left")
             .withColumn("weeks_sold", F.coalesce("weeks_sold", F.lit(0)).cast("long")))
 
 
+def pair_cells(current: DataFrame) -> DataFrame:
+    """Per (SKU, outlet): the number of weeks with units > 0."""
+    return current.groupBy("sku_id", "outlet_id").agg(F.count_if(units() > 0).alias("weeks_sold"))
+
+
+def outlet_activity(current: DataFrame) -> DataFrame:
+    """Per outlet: weeks whose units over all SKUs are non-zero, and the
+    number of weeks whose units are positive (weeks reported)."""
+    per_week = (current.groupBy("outlet_id", "week_start_date")
+                .agg(F.sum(units()).alias("total")))
+    return (per_week.groupBy("outlet_id")
+            .agg(F.collect_list(F.when(F.col("total") != 0, F.col("week_start_date")))
+                 .alias("active_weeks"),
+                 F.count_if(F.col("total") > 0).alias("weeks_reported")))
+
+
 def sell_frequency(current: DataFrame) -> DataFrame:
     """Per grid (outlet, SKU) pair: weeks sold over weeks the outlet reported."""
     sku_side = current.select("sku_id").distinct()
     outlet_side = outlet_activity(current).select("outlet_id", "weeks_reported")
     return (sku_side.crossJoin(outlet_side)
-            .join(pair_cells(current).select("sku_id", "outlet_id", "weeks_sold"),
-                  ["sku_id", "outlet_id"], "left")
+            .join(pair_cells(current), ["sku_id", "outlet_id"], "left")
             .select("outlet_id", "sku_id",
                     F.coalesce("weeks_sold", F.lit(0)).cast("long").alias("weeks_sold"),
                     F.col("weeks_reported").cast("long").alias("weeks_reported"),
@@ -110,11 +144,37 @@ def _frequency(sold, reported):
             .otherwise(F.lit(0.0)))
 
 
-def _explode_weeks(pairs: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Cross pairs with the broadcast week array and explode in-task."""
-    return (pairs.crossJoin(F.broadcast(week_array(weeks)))
-            .select("*", F.explode("weeks").alias("week_start_date"))
-            .drop("weeks"))
+GRID_COLUMNS = ["week_start_date", "sku_id", "outlet_id", "units_sold", "returns",
+                "promotional_flag", "was_observed"]
+
+
+def _grid_parts(current: DataFrame, pairs: DataFrame, index: DataFrame, row: DataFrame):
+    """The grid as two parts, each partitioned by (SKU, outlet).
+
+    Observed cells are the sales rows themselves; unobserved cells are
+    generated per pair with ``posexplode`` over the broadcast week array,
+    keeping positions whose bit is not set in the pair's observed bitmask.
+    Generated rows carry only scalars and a few 64-bit words, and every
+    per-row test is an O(1) bit test in generated code.
+    """
+    attrs = [c for c in pairs.columns if c not in ("sku_id", "outlet_id")]
+    observed = (current.join(F.broadcast(index), "week_start_date")
+                .join(pairs, ["sku_id", "outlet_id"])
+                .select("week_start_date", "sku_id", "outlet_id",
+                        units().cast("int").alias("units_sold"),
+                        units("returns").cast("int").alias("returns"),
+                        units("promotional_flag").cast("int").alias("promotional_flag"),
+                        F.lit(True).alias("was_observed"), "idx", *attrs))
+    n = shuffle_partitions(pairs.sparkSession)
+    spread = pairs.repartition(n, "sku_id", "outlet_id").crossJoin(F.broadcast(row))
+    empty = (spread.select("sku_id", "outlet_id", *attrs, *[c for c in row.columns if c != "weeks"],
+                           F.posexplode("weeks").alias("idx", "week_start_date"))
+             .where(~_has_bit("observed_bits"))
+             .select("week_start_date", "sku_id", "outlet_id",
+                     F.lit(0).alias("units_sold"), F.lit(0).alias("returns"),
+                     F.lit(0).alias("promotional_flag"), F.lit(False).alias("was_observed"),
+                     "idx", *attrs, *[c for c in row.columns if c not in ("weeks", "nwords")]))
+    return observed, empty
 
 
 def dense_grid(current: DataFrame) -> DataFrame:
@@ -123,34 +183,25 @@ def dense_grid(current: DataFrame) -> DataFrame:
     Reported cells keep their values (nulls as 0) and ``was_observed`` true;
     the rest are zeros with ``was_observed`` false.
     """
+    index = _week_index(current)
+    row = _week_row(index)
+    cells = current.select("sku_id", "outlet_id", "week_start_date").join(
+        F.broadcast(index), "week_start_date")
     pairs = (current.select("sku_id").distinct()
              .crossJoin(current.select("outlet_id").distinct())
-             .join(pair_cells(current).select("sku_id", "outlet_id", "cells"),
+             .join(_bits(cells, ["sku_id", "outlet_id"], "observed_bits", row),
                    ["sku_id", "outlet_id"], "left"))
-    grid = _explode_weeks(pairs, current.select("week_start_date").distinct())
-    return _grid_columns(grid)
-
-
-def _grid_columns(grid: DataFrame) -> DataFrame:
-    cell = F.try_element_at(F.col("cells"), F.col("week_start_date"))
-    return grid.select(
-        "*",
-        F.coalesce(cell["u"], F.lit(0)).cast("int").alias("units_sold"),
-        F.coalesce(cell["r"], F.lit(0)).cast("int").alias("returns"),
-        F.coalesce(cell["p"], F.lit(0)).cast("int").alias("promotional_flag"),
-        cell.isNotNull().alias("was_observed")).drop("cells")
-
-
-GRID_COLUMNS = ["week_start_date", "sku_id", "outlet_id", "units_sold", "returns",
-                "promotional_flag", "was_observed"]
+    observed, empty = _grid_parts(current, pairs, index, row)
+    return observed.select(*GRID_COLUMNS).unionByName(empty.select(*GRID_COLUMNS))
 
 
 def non_reporting_outlet_weeks(current: DataFrame) -> DataFrame:
     """(outlet, week) pairs of the cross product whose units sum to 0."""
     act = outlet_activity(current).select("outlet_id", "active_weeks")
-    return (_explode_weeks(act, current.select("week_start_date").distinct())
-            .where(~F.array_contains("active_weeks", F.col("week_start_date")))
-            .select("outlet_id", "week_start_date"))
+    weeks = week_array(current.select("week_start_date").distinct())
+    quiet = F.array_except("weeks", "active_weeks")
+    return (act.crossJoin(F.broadcast(weeks))
+            .select("outlet_id", F.explode(quiet).alias("week_start_date")))
 
 
 def classify_sales(current: DataFrame, skus: DataFrame, outlets: DataFrame,
@@ -169,26 +220,30 @@ def classify_sales(current: DataFrame, skus: DataFrame, outlets: DataFrame,
     (``week_start_date``).
     """
     cats = medical_categories or MEDICAL_CATEGORIES
-    pairs = _pairs(current, skus, outlets, stock)
-    grid = _grid_columns(_explode_weeks(pairs, current.select("week_start_date").distinct()))
-    special = F.broadcast(week_array(special_weeks).withColumnRenamed("weeks", "special"))
-    grid = grid.crossJoin(special)
+    index = _week_index(current)
+    row = _week_row(index)
+    special = _bits(special_weeks.join(F.broadcast(index), "week_start_date")
+                    .withColumn("_k", F.lit(0)), ["_k"], "special_bits", row).drop("_k")
+    row = row.crossJoin(special)
+    pairs = _pairs(current, skus, outlets, stock, index, row)
+    observed, empty = _grid_parts(current, pairs, index, row)
+    observed = observed.crossJoin(F.broadcast(special))
     freq = _frequency("weeks_sold", "weeks_reported")
-    u = F.col("units_sold")
     ch = F.col("channel")
+    u = F.col("units_sold")
     label = (F.when(F.col("was_observed") & (u > 0), OBSERVED)
-             .when(~F.array_contains("active_weeks", F.col("week_start_date")), MISSING)
+             .when(~_has_bit("active_bits"), MISSING)
              .when(F.col("is_low") & (u == 0), STOCKOUT)
              .when(freq > 0.6, TRUE_ZERO)
              .when(freq < 0.2, MISSING)
-             .when(F.coalesce(F.array_contains("special", F.col("week_start_date")),
-                              F.lit(False)), TRUE_ZERO)
+             .when(_has_bit("special_bits"), TRUE_ZERO)
              .when(ch.isin("kirana", "informal"), MISSING)
              .when(ch.isin("supermarket", "modern_trade"), TRUE_ZERO)
              .when(ch == "medical",
                    F.when(F.col("category").isin(*cats), TRUE_ZERO).otherwise(MISSING))
              .otherwise(UNCERTAIN))
-    return grid.select(*GRID_COLUMNS, label.alias("row_classification"))
+    cols = [*GRID_COLUMNS, label.alias("row_classification")]
+    return observed.select(*cols).unionByName(empty.select(*cols))
 
 
 def classification_report(classified: DataFrame, low_stock: DataFrame) -> DataFrame:

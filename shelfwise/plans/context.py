@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import calendar as cal
 from shelfwise.operators import grid, masters, reorder, sales
+from shelfwise.session import scratch_path
 from shelfwise.sources import TableSet
 
 # The planning date of the weekly run: the first week after the sales history.
@@ -44,14 +45,17 @@ class Datasets:
     def keep(self, df: DataFrame) -> DataFrame:
         """Materialise an intermediate that several steps read.
 
-        With ``spark.checkpoint.dir`` set, the result is checkpointed there:
-        written once, read back by every consumer, and its lineage cut so a
-        lost executor never forces a recompute of the steps before it.
+        With ``spark.checkpoint.dir`` set, the result is written there once
+        as a Parquet table and read back by every consumer: its lineage is
+        cut, so a lost executor never forces a recompute of the steps before
+        it, and the columnar files stay small even for the mostly-zero grid.
         Without a checkpoint folder the DataFrame stays lazy.
         """
         if not self.materialize or not self.spark.sparkContext.getCheckpointDir():
             return df
-        return df.checkpoint(eager=True)
+        path = scratch_path(self.spark, "table")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ---- masters -------------------------------------------------------
     @cached_property
