@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.sales import units, week_array
-from shelfwise.session import shuffle_partitions
+from shelfwise.session import reuse, shuffle_partitions
 
 OBSERVED = "observed"
 TRUE_ZERO = "true_zero"
@@ -183,8 +183,8 @@ def dense_grid(current: DataFrame) -> DataFrame:
     Reported cells keep their values (nulls as 0) and ``was_observed`` true;
     the rest are zeros with ``was_observed`` false.
     """
-    index = _week_index(current)
-    row = _week_row(index)
+    index = reuse(_week_index(current))
+    row = reuse(_week_row(index))
     cells = current.select("sku_id", "outlet_id", "week_start_date").join(
         F.broadcast(index), "week_start_date")
     pairs = (current.select("sku_id").distinct()
@@ -220,12 +220,13 @@ def classify_sales(current: DataFrame, skus: DataFrame, outlets: DataFrame,
     (``week_start_date``).
     """
     cats = medical_categories or MEDICAL_CATEGORIES
-    index = _week_index(current)
+    index = reuse(_week_index(current))
     row = _week_row(index)
     special = _bits(special_weeks.join(F.broadcast(index), "week_start_date")
                     .withColumn("_k", F.lit(0)), ["_k"], "special_bits", row).drop("_k")
-    row = row.crossJoin(special)
-    pairs = _pairs(current, skus, outlets, stock, index, row)
+    row = reuse(row.crossJoin(special))
+    special = row.select("special_bits")
+    pairs = reuse(_pairs(current, skus, outlets, stock, index, row))
     observed, empty = _grid_parts(current, pairs, index, row)
     observed = observed.crossJoin(F.broadcast(special))
     freq = _frequency("weeks_sold", "weeks_reported")
@@ -246,6 +247,29 @@ def classify_sales(current: DataFrame, skus: DataFrame, outlets: DataFrame,
     return observed.select(*cols).unionByName(empty.select(*cols))
 
 
+def rollup_by_sku_week(classified: DataFrame) -> DataFrame:
+    """Per (SKU, week) of the grid: sums over rows usable for forecasting
+    (not missing data nor uncertain) and over rows not labelled missing
+    data.  Steps downstream of the grid read this rollup, which has one row
+    per SKU and week instead of one per outlet as well."""
+    lab = F.col("row_classification")
+    kept = ~lab.isin(MISSING, UNCERTAIN)
+    usable = lab != MISSING
+    return classified.groupBy("sku_id", "week_start_date").agg(
+        F.count_if(kept).alias("kept_rows"),
+        F.sum(F.when(kept, F.col("units_sold")).otherwise(0)).cast("long").alias("kept_units"),
+        F.sum(F.when(kept, F.col("returns")).otherwise(0)).cast("long").alias("kept_returns"),
+        F.max(F.when(kept, F.col("promotional_flag"))).cast("int").alias("kept_promo"),
+        F.count_if(usable).alias("usable_rows"),
+        F.sum(F.when(usable, F.col("units_sold")).otherwise(0)).cast("long").alias("usable_units"))
+
+
+def kept_pairs(classified: DataFrame) -> DataFrame:
+    """Distinct (SKU, outlet) pairs with a row usable for forecasting."""
+    return (classified.where(~F.col("row_classification").isin(MISSING, UNCERTAIN))
+            .select("sku_id", "outlet_id").distinct())
+
+
 def classification_report(classified: DataFrame, low_stock: DataFrame) -> DataFrame:
     """One-row summary of the classified grid."""
     lab = F.col("row_classification")

@@ -99,8 +99,24 @@ class Datasets:
     def classified(self) -> DataFrame:
         special = (self.festive_weeks.select("week_start_date")
                    .unionByName(self.promo_weeks.select("week_start_date")))
-        return self.keep(grid.classify_sales(self.current_sales, self.t.sku_master, self.outlets,
-                                             self.t.stock_snapshot, special))
+        return grid.classify_sales(self.current_sales, self.t.sku_master, self.outlets,
+                                   self.t.stock_snapshot, special)
+
+    def use_classified(self, df: DataFrame) -> None:
+        """Use an already written classified grid for the later steps."""
+        self.__dict__["classified"] = df
+        self.__dict__.pop("rollup", None)
+        self.__dict__.pop("kept_pairs", None)
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """The grid rolled up to (SKU, week): what the forecast and segment
+        steps read, so the full grid is generated once and never stored."""
+        return self.keep(grid.rollup_by_sku_week(self.classified))
+
+    @cached_property
+    def kept_pairs(self) -> DataFrame:
+        return self.keep(grid.kept_pairs(self.classified))
 
     # ---- published forecasts and planning --------------------------------
     @cached_property

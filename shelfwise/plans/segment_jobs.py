@@ -10,7 +10,7 @@ from shelfwise.plans.context import Datasets
 
 
 def _profile(d: Datasets) -> DataFrame:
-    return segment.sku_demand_profile(d.classified, d.skus, d.t.calendar_events)
+    return segment.profile_from_rollup(d.rollup, d.skus, d.t.calendar_events)
 
 
 def sku_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

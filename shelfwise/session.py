@@ -60,3 +60,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     except (TypeError, ValueError):
         configured = 200
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def reuse(df):
+    """Checkpoint a table that several branches of one plan read.
+
+    With a checkpoint folder set, the table is computed once, written there
+    and read back by every branch (its lineage cut); without one it is
+    returned unchanged and each branch recomputes it.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
