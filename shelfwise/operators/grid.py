@@ -79,6 +79,17 @@ def _bits(keyed: DataFrame, keys: list[str], name: str, width: DataFrame) -> Dat
     return per.crossJoin(F.broadcast(width.select("nwords"))).select(*keys, full.alias(name))
 
 
+def _global_bits(keyed: DataFrame, name: str, width: DataFrame) -> DataFrame:
+    """One row: the set of week positions ``idx`` of all rows, as words
+    (all zero when there are no rows)."""
+    words = (keyed.groupBy(F.expr("CAST(idx div 64 AS INT)").alias("w"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, idx % 64)")).alias("b")))
+    one = words.agg(F.map_from_entries(F.collect_list(F.struct("w", "b"))).alias("m"))
+    full = F.transform(F.sequence(F.lit(0), F.col("nwords") - 1),
+                       lambda j: F.coalesce(F.col("m")[j], F.lit(0).cast("long")))
+    return one.crossJoin(width.select("nwords")).select(full.alias(name))
+
+
 def _has_bit(words: str, idx: str = "idx"):
     """Whether week position ``idx`` is set in the word array ``words``."""
     return F.coalesce(F.expr(f"(shiftright(element_at({words}, CAST({idx} div 64 AS INT) + 1), "
@@ -219,11 +230,19 @@ def classify_sales(current: DataFrame, skus: DataFrame, outlets: DataFrame,
     ``special_weeks`` holds the festive and promotion weeks
     (``week_start_date``).
     """
+    parts = _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
+    observed, empty, label = parts["observed"], parts["empty"], parts["label"]
+    cols = [*GRID_COLUMNS, label.alias("row_classification")]
+    return observed.select(*cols).unionByName(empty.select(*cols))
+
+
+def _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories=None):
+    """Everything the classifier and its fast rollups share."""
     cats = medical_categories or MEDICAL_CATEGORIES
     index = reuse(_week_index(current))
     row = _week_row(index)
-    special = _bits(special_weeks.join(F.broadcast(index), "week_start_date")
-                    .withColumn("_k", F.lit(0)), ["_k"], "special_bits", row).drop("_k")
+    special = _global_bits(special_weeks.join(F.broadcast(index), "week_start_date"),
+                           "special_bits", row)
     row = reuse(row.crossJoin(special))
     special = row.select("special_bits")
     pairs = reuse(_pairs(current, skus, outlets, stock, index, row))
@@ -243,8 +262,103 @@ def classify_sales(current: DataFrame, skus: DataFrame, outlets: DataFrame,
              .when(ch == "medical",
                    F.when(F.col("category").isin(*cats), TRUE_ZERO).otherwise(MISSING))
              .otherwise(UNCERTAIN))
-    cols = [*GRID_COLUMNS, label.alias("row_classification")]
-    return observed.select(*cols).unionByName(empty.select(*cols))
+    return {"observed": observed, "empty": empty, "label": label, "pairs": pairs, "row": row,
+            "index": index, "cats": cats}
+
+
+def _unobserved_masks(pairs: DataFrame, row: DataFrame, cats) -> DataFrame:
+    """Per pair, as 64-bit words over week positions: the unobserved weeks
+    whose label would be kept (true zero or stockout gap) and those that
+    would be usable (anything but missing data).  For an unobserved cell
+    the label depends only on the pair and on two week sets (outlet active,
+    festive or promotion), so this is bit algebra instead of generating
+    the cells."""
+    freq = _frequency("weeks_sold", "weeks_reported")
+    ch = F.col("channel")
+    known = ch.isin("kirana", "informal", "supermarket", "modern_trade", "medical")
+    chan_zero = (ch.isin("supermarket", "modern_trade")
+                 | ((ch == "medical") & F.coalesce(F.col("category").isin(*cats), F.lit(False))))
+    all_on = F.lit(-1).cast("long")
+    off = F.lit(0).cast("long")
+    # Label of an active, unobserved week: fixed by the pair, or by the week
+    # being special when the pair falls through to rule 6.
+    kept_const = F.when(F.col("is_low") | (freq > 0.6), all_on).when(freq < 0.2, off) \
+        .otherwise(F.when(F.coalesce(chan_zero, F.lit(False)), all_on).otherwise(off))
+    usable_const = F.when(F.col("is_low") | (freq > 0.6), all_on).when(freq < 0.2, off) \
+        .otherwise(F.when(F.coalesce(chan_zero, F.lit(False)) | ~F.coalesce(known, F.lit(False)),
+                          all_on).otherwise(off))
+    uses_special = ~(F.col("is_low") | (freq > 0.6)) & ~(freq < 0.2)
+    j = pairs.crossJoin(F.broadcast(row.select("special_bits", "nwords")))
+    j = j.withColumn("_kc", kept_const).withColumn("_uc", usable_const) \
+        .withColumn("_sp", uses_special)
+    words = F.sequence(F.lit(0), F.col("nwords") - 1)
+
+    def word(arr, i):
+        return F.coalesce(F.element_at(arr, i + 1), F.lit(0).cast("long"))
+
+    def mask(const):
+        return F.transform(words, lambda i: word("active_bits", i)
+                           .bitwiseAND(F.bitwise_not(word("observed_bits", i)))
+                           .bitwiseAND(F.col(const).bitwiseOR(
+                               F.when(F.col("_sp"), word("special_bits", i)).otherwise(F.lit(0)))))
+    return j.select("sku_id", "outlet_id", mask("_kc").alias("kept_words"),
+                    mask("_uc").alias("usable_words"))
+
+
+def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories=None) -> DataFrame:
+    """``rollup_by_sku_week`` of the classified grid without generating it.
+
+    Observed cells (the sales rows) are labelled one by one; unobserved
+    cells contribute only whether some outlet's cell of the week is kept or
+    usable, which is an OR of per-pair week bitmasks per SKU.  The work is
+    proportional to sales rows plus pairs x weeks / 64, not to the grid.
+    """
+    parts = _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
+    lab = parts["label"]
+    kept = ~lab.isin(MISSING, UNCERTAIN)
+    usable = lab != MISSING
+    obs = parts["observed"].groupBy("sku_id", "week_start_date").agg(
+        F.bool_or(kept).alias("_ok"),
+        F.sum(F.when(kept, F.col("units_sold")).otherwise(0)).cast("long").alias("kept_units"),
+        F.sum(F.when(kept, F.col("returns")).otherwise(0)).cast("long").alias("kept_returns"),
+        F.max(F.when(kept, F.col("promotional_flag"))).cast("int").alias("_promo"),
+        F.bool_or(usable).alias("_ou"),
+        F.sum(F.when(usable, F.col("units_sold")).otherwise(0)).cast("long").alias("usable_units"))
+    masks = _unobserved_masks(parts["pairs"], parts["row"], parts["cats"])
+    per_sku = (masks.select("sku_id", F.posexplode(F.arrays_zip("kept_words", "usable_words"))
+                            .alias("w", "b"))
+               .groupBy("sku_id", "w")
+               .agg(F.bit_or("b.kept_words").alias("k"), F.bit_or("b.usable_words").alias("u"))
+               .where(F.col("u") != 0))
+    bit = F.explode(F.sequence(F.lit(0), F.lit(63))).alias("p")
+    row = parts["row"].select("weeks")
+    unobs = (per_sku.select("sku_id", "w", "k", "u", bit)
+             .withColumn("idx", F.col("w") * 64 + F.col("p"))
+             .where(F.expr("(shiftright(u, p) & 1) = 1"))
+             .crossJoin(F.broadcast(row))
+             .select("sku_id", F.element_at("weeks", F.col("idx") + 1).alias("week_start_date"),
+                     F.expr("(shiftright(k, p) & 1) = 1").alias("_uk"), F.lit(True).alias("_uu")))
+    j = obs.join(unobs, ["sku_id", "week_start_date"], "full_outer")
+    has_kept = F.coalesce(F.col("_ok"), F.lit(False)) | F.coalesce(F.col("_uk"), F.lit(False))
+    has_usable = F.coalesce(F.col("_ou"), F.lit(False)) | F.coalesce(F.col("_uu"), F.lit(False))
+    return j.select(
+        "sku_id", "week_start_date", has_kept.alias("has_kept"),
+        F.coalesce("kept_units", F.lit(0).cast("long")).alias("kept_units"),
+        F.coalesce("kept_returns", F.lit(0).cast("long")).alias("kept_returns"),
+        F.coalesce("_promo", F.lit(0)).cast("int").alias("kept_promo"),
+        has_usable.alias("has_usable"),
+        F.coalesce("usable_units", F.lit(0).cast("long")).alias("usable_units"))
+
+
+def fast_kept_pairs(current, skus, outlets, stock, special_weeks,
+                    medical_categories=None) -> DataFrame:
+    """``kept_pairs`` of the classified grid without generating it."""
+    parts = _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
+    lab = parts["label"]
+    obs = (parts["observed"].where(~lab.isin(MISSING, UNCERTAIN)).select("sku_id", "outlet_id"))
+    masks = _unobserved_masks(parts["pairs"], parts["row"], parts["cats"])
+    unobs = masks.where(F.exists("kept_words", lambda x: x != 0)).select("sku_id", "outlet_id")
+    return obs.unionByName(unobs).distinct()
 
 
 def rollup_by_sku_week(classified: DataFrame) -> DataFrame:
@@ -256,14 +370,19 @@ def rollup_by_sku_week(classified: DataFrame) -> DataFrame:
     kept = ~lab.isin(MISSING, UNCERTAIN)
     usable = lab != MISSING
     return classified.groupBy("sku_id", "week_start_date").agg(
-        F.count_if(kept).alias("kept_rows"),
+        F.bool_or(kept).alias("has_kept"),
         F.sum(F.when(kept, F.col("units_sold")).otherwise(0)).cast("long").alias("kept_units"),
         F.sum(F.when(kept, F.col("returns")).otherwise(0)).cast("long").alias("kept_returns"),
-        F.max(F.when(kept, F.col("promotional_flag"))).cast("int").alias("kept_promo"),
-        F.count_if(usable).alias("usable_rows"),
+        F.coalesce(F.max(F.when(kept, F.col("promotional_flag"))), F.lit(0)).cast("int")
+        .alias("kept_promo"),
+        F.bool_or(usable).alias("has_usable"),
         F.sum(F.when(usable, F.col("units_sold")).otherwise(0)).cast("long").alias("usable_units"))
 
 
+ROLLUP_COLUMNS = ["sku_id", "week_start_date", "has_kept", "kept_units", "kept_returns",
+                  "kept_promo", "has_usable", "usable_units"]
+
+
 def kept_pairs(classified: DataFrame) -> DataFrame:
     """Distinct (SKU, outlet) pairs with a row usable for forecasting."""
     return (classified.where(~F.col("row_classification").isin(MISSING, UNCERTAIN))

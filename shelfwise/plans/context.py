@@ -95,12 +95,15 @@ class Datasets:
     def low_stock(self) -> DataFrame:
         return grid.low_stock_skus(self.t.stock_snapshot, self.t.sku_master)
 
+    @cached_property
+    def special_weeks(self) -> DataFrame:
+        return (self.festive_weeks.select("week_start_date")
+                .unionByName(self.promo_weeks.select("week_start_date")))
+
     @cached_property
     def classified(self) -> DataFrame:
-        special = (self.festive_weeks.select("week_start_date")
-                   .unionByName(self.promo_weeks.select("week_start_date")))
         return grid.classify_sales(self.current_sales, self.t.sku_master, self.outlets,
-                                   self.t.stock_snapshot, special)
+                                   self.t.stock_snapshot, self.special_weeks)
 
     def use_classified(self, df: DataFrame) -> None:
         """Use an already written classified grid for the later steps."""
@@ -112,11 +115,17 @@ class Datasets:
     def rollup(self) -> DataFrame:
         """The grid rolled up to (SKU, week): what the forecast and segment
         steps read, so the full grid is generated once and never stored."""
-        return self.keep(grid.rollup_by_sku_week(self.classified))
+        if "classified" in self.__dict__:
+            return self.keep(grid.rollup_by_sku_week(self.classified))
+        return self.keep(grid.fast_rollup(self.current_sales, self.t.sku_master, self.outlets,
+                                          self.t.stock_snapshot, self.special_weeks))
 
     @cached_property
     def kept_pairs(self) -> DataFrame:
-        return self.keep(grid.kept_pairs(self.classified))
+        if "classified" in self.__dict__:
+            return self.keep(grid.kept_pairs(self.classified))
+        return self.keep(grid.fast_kept_pairs(self.current_sales, self.t.sku_master, self.outlets,
+                                              self.t.stock_snapshot, self.special_weeks))
 
     # ---- published forecasts and planning --------------------------------
     @cached_property

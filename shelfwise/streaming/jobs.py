@@ -1,9 +1,10 @@
 """Structured Streaming forms of the receipt, sales and upload flows.
 
 Every stream follows one pattern.  ``foreachBatch`` turns each micro-batch
-into a small partial result and writes it to ``<table>/batch_id=<n>`` with
-overwrite, so a batch replayed after a restart replaces its own output and
-is never counted twice.  The current table is a compaction over all partials
+into a small partial result and writes it once to a fresh attempt folder
+under ``<table>/batch_id=<n>``; readers take one committed attempt per
+batch, so a batch replayed after a restart is never counted twice and
+nothing is overwritten or deleted.  The current table is a compaction over all partials
 with the same rule the batch job uses (latest load wins, one row per scan,
 ...), so the streaming result equals the batch result whatever the
 micro-batch boundaries, and no per-key state is held in memory.  Progress
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import accuracy, sales, uploads
+from shelfwise.sources.attempts import one_per_slot, write_attempt
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.functions import strip_ws
 
@@ -42,7 +44,7 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files: str | N
 
 def _partial_writer(path: str, build: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_attempt(build(batch), f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -53,14 +55,12 @@ def run_to_end(stream: DataFrame, fn, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_partials(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    """All committed micro-batch partials under ``path``, one attempt each."""
+    paths = one_per_slot(spark, f"{path}/batch_id=*")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 # ---- scans -------------------------------------------------------------
@@ -135,20 +135,20 @@ def scans_to_batches(spark: SparkSession, scans: DataFrame, skus: DataFrame,
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = accept_scans(_first_copies(batch), skus)
         checked.cache()
-        scan_batches(checked.where("accepted")).write.mode("overwrite").parquet(
-            f"{work_dir}/batches/batch_id={batch_id}")
-        checked.where(~F.col("accepted")).select(
-            "scan_id", "sku_code", "store_id", "scanned_at", "received_at", "reason"
-        ).write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
+        write_attempt(scan_batches(checked.where("accepted")),
+                      f"{work_dir}/batches/batch_id={batch_id}")
+        write_attempt(checked.where(~F.col("accepted")).select(
+            "scan_id", "sku_code", "store_id", "scanned_at", "received_at", "reason"),
+            f"{work_dir}/quarantine/batch_id={batch_id}")
         checked.unpersist()
 
     run_to_end(scans, write, f"{work_dir}/batch_checkpoint")
     schema = ("scan_id long, sku_id string, store_id string, batch_no string, mfd_date date, "
               "expiry_date date, qty_received int, receipt_date date")
-    batches = read_partials(spark, f"{work_dir}/batches", schema).drop("batch_id")
+    batches = read_partials(spark, f"{work_dir}/batches", schema)
     q_schema = ("scan_id long, sku_code string, store_id string, scanned_at timestamp, "
                 "received_at timestamp, reason string")
-    quarantine = read_partials(spark, f"{work_dir}/quarantine", q_schema).drop("batch_id")
+    quarantine = read_partials(spark, f"{work_dir}/quarantine", q_schema)
     # A scan re-sent in a later micro-batch yields the same row again; keep one.
     return batches.dropDuplicates(["scan_id"]), quarantine.dropDuplicates(["scan_id"])
 
@@ -190,7 +190,7 @@ def upsert_sales(spark: SparkSession, sales_stream: DataFrame, work_dir: str) ->
 
 
 def current_sales_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    parts = read_partials(spark, f"{work_dir}/sales_partials", SALES_SCHEMA).drop("batch_id")
+    parts = read_partials(spark, f"{work_dir}/sales_partials", SALES_SCHEMA)
     return sales.latest_sales_rows(parts)
 
 
@@ -200,30 +200,29 @@ def weekly_actuals_stream(spark: SparkSession, sales_stream: DataFrame, forecast
     upserts its loads, then rewrites the log rows of the weeks it touched."""
     log_path = f"{work_dir}/accuracy_log"
 
-    log_schema = ("sku_id string, forecasted_units long, actual_units long, "
-                  "mape_contribution double, week_start_date date")
+    log_schema = ("week_start_date date, sku_id string, forecasted_units long, actual_units long, "
+                  "mape_contribution double, _batch long")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sales.latest_sales_rows(batch).write.mode("overwrite").parquet(
-            f"{work_dir}/sales_partials/batch_id={batch_id}")
+        write_attempt(sales.latest_sales_rows(batch), f"{work_dir}/sales_partials/batch_id={batch_id}")
         current = current_sales_table(spark, work_dir)
         log = accuracy.accuracy_log(forecast_runs, current, skus, weeks="all")
         # Rewrite the weeks this batch touched, plus closed weeks not yet logged.
-        touched = batch.select("week_start_date").distinct()
-        if _exists(spark, log_path):
-            logged = read_partials(spark, log_path, log_schema).select("week_start_date").distinct()
-            touched = touched.unionByName(
-                log.select("week_start_date").distinct().join(logged, "week_start_date", "left_anti"))
-        else:
-            touched = touched.unionByName(log.select("week_start_date").distinct())
-        (log.join(touched.distinct(), "week_start_date", "left_semi")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_start_date").parquet(log_path))
+        logged = read_partials(spark, log_path, log_schema).select("week_start_date").distinct()
+        touched = batch.select("week_start_date").distinct().unionByName(
+            log.select("week_start_date").distinct().join(logged, "week_start_date", "left_anti"))
+        rows = (log.join(touched.distinct(), "week_start_date", "left_semi")
+                .withColumn("_batch", F.lit(batch_id).cast("long")))
+        write_attempt(rows, f"{log_path}/batch_id={batch_id}")
 
     run_to_end(sales_stream, write, f"{work_dir}/actuals_checkpoint")
     current = current_sales_table(spark, work_dir)
     last = current.agg(F.max("week_start_date")).scalar()
-    out = read_partials(spark, log_path, log_schema).where(F.col("week_start_date") <= last)
+    parts = read_partials(spark, log_path, log_schema)
+    # Each week's rows come from the latest micro-batch that rewrote it.
+    newest = parts.groupBy("week_start_date").agg(F.max("_batch").alias("_batch"))
+    out = (parts.join(newest, ["week_start_date", "_batch"], "left_semi")
+           .where(F.col("week_start_date") <= last))
     return out.select("week_start_date", "sku_id", "forecasted_units", "actual_units",
                       "mape_contribution")
 
@@ -237,26 +236,23 @@ def validate_upload_stream(spark: SparkSession, rows_stream: DataFrame, skus: Da
     file so a replayed file replaces its own output."""
     def write(batch: DataFrame, batch_id: int) -> None:
         verdicts = uploads.validate_rows(batch, skus, outlets).cache()
-        opts = {"partitionOverwriteMode": "dynamic"}
-        verdicts.select(*uploads.VERDICT_COLUMNS).write.mode("overwrite").options(**opts) \
-            .partitionBy("upload_id").parquet(f"{work_dir}/verdicts")
-        uploads.accepted_sales_rows(verdicts).write.mode("overwrite").options(**opts) \
-            .partitionBy("upload_id").parquet(f"{work_dir}/accepted")
-        verdicts.where(~F.col("accepted")).select(
-            "upload_id", "row_no", "reasons", "file_error").write.mode("overwrite") \
-            .options(**opts).partitionBy("upload_id").parquet(f"{work_dir}/rejects")
-        uploads.file_report(verdicts).write.mode("overwrite").options(**opts) \
-            .partitionBy("upload_id").parquet(f"{work_dir}/history")
+        slot = f"batch_id={batch_id}"
+        write_attempt(verdicts.select(*uploads.VERDICT_COLUMNS), f"{work_dir}/verdicts/{slot}")
+        write_attempt(uploads.accepted_sales_rows(verdicts), f"{work_dir}/accepted/{slot}")
+        write_attempt(verdicts.where(~F.col("accepted")).select(
+            "upload_id", "row_no", "reasons", "file_error"), f"{work_dir}/rejects/{slot}")
+        write_attempt(uploads.file_report(verdicts), f"{work_dir}/history/{slot}")
         verdicts.unpersist()
 
     run_to_end(rows_stream, write, f"{work_dir}/upload_checkpoint")
-    schema = "row_no long, accepted boolean, reasons array<string>, high_units boolean, upload_id long"
-    out = spark.read.schema(schema).parquet(f"{work_dir}/verdicts")
-    return out.select(*uploads.VERDICT_COLUMNS)
+    schema = "upload_id long, row_no long, accepted boolean, reasons array<string>, high_units boolean"
+    # A file replayed in a later micro-batch yields the same verdicts again.
+    return read_partials(spark, f"{work_dir}/verdicts", schema).dropDuplicates(["upload_id", "row_no"])
 
 
 def upload_history(spark: SparkSession, work_dir: str) -> DataFrame:
-    schema = ("filename string, uploaded_at timestamp, rows_received long, rows_accepted long, "
-              "rows_rejected long, acceptance_pct double, is_valid boolean, file_error string, "
-              "upload_id long")
-    return spark.read.schema(schema).parquet(f"{work_dir}/history")
+    """One history row per validated file."""
+    schema = ("upload_id long, filename string, uploaded_at timestamp, rows_received long, "
+              "rows_accepted long, rows_rejected long, acceptance_pct double, is_valid boolean, "
+              "file_error string")
+    return read_partials(spark, f"{work_dir}/history", schema).dropDuplicates(["upload_id"])
