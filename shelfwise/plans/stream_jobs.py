@@ -58,3 +58,21 @@ def upload_stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.validate_upload_stream(spark, _stream(spark, tables_dir, "upload_rows"), d.skus,
                                        d.outlets, scratch_path(spark, "uploads"))
 
+
+
+def scan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans rejected on receipt, each once, with the reason."""
+    (_, quarantine), _ = _scan_batches(spark, tables_dir)
+    return quarantine
+
+
+def upload_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history row per uploaded file as the stream validated it, with
+    the drift warning computed from the files before it."""
+    from shelfwise.operators import uploads
+    d = Datasets(spark, tables_dir)
+    work = scratch_path(spark, "uploads")
+    jobs.validate_upload_stream(spark, _stream(spark, tables_dir, "upload_rows"), d.skus,
+                                d.outlets, work)
+    history = jobs.upload_history(spark, work)
+    return history.join(uploads.drift_warnings(history), "upload_id")

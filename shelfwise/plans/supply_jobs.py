@@ -107,3 +107,14 @@ def in_transit_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved lines in transit: ETA, progress and lateness."""
     d = Datasets(spark, tables_dir)
     return purchasing.in_transit_orders(purchasing.po_status_merge(d.t.po_lines), d.skus, d.as_of)
+
+
+def draft_order_lines(spark: SparkSession, tables_dir: str, store_id: str = DEFAULT_STORE,
+                      day: dt.date | None = None) -> DataFrame:
+    """This week's draft purchase-order lines in the order-line log's schema,
+    ready to append to the log."""
+    d = Datasets(spark, tables_dir)
+    day = day or d.as_of
+    lines = purchase_order_draft_lines(spark, tables_dir, store_id, day)
+    stamp = dt.datetime.combine(day, dt.time(0, 0))
+    return purchasing.draft_order_lines(lines, d.skus, store_id, day, stamp)
