@@ -305,7 +305,15 @@ def _unobserved_masks(pairs: DataFrame, row: DataFrame, cats) -> DataFrame:
                     mask("_uc").alias("usable_words"))
 
 
-def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories=None) -> DataFrame:
+def classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories=None) -> dict:
+    """The classifier's shared pieces (week index, pair attributes, the
+    observed and generated cells and the label), to pass to several
+    consumers so they are built once."""
+    return _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
+
+
+def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories=None,
+                parts: dict | None = None) -> DataFrame:
     """``rollup_by_sku_week`` of the classified grid without generating it.
 
     Observed cells (the sales rows) are labelled one by one; unobserved
@@ -313,7 +321,8 @@ def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories
     usable, which is an OR of per-pair week bitmasks per SKU.  The work is
     proportional to sales rows plus pairs x weeks / 64, not to the grid.
     """
-    parts = _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
+    parts = parts or _classifier_parts(current, skus, outlets, stock, special_weeks,
+                                       medical_categories)
     lab = parts["label"]
     kept = ~lab.isin(MISSING, UNCERTAIN)
     usable = lab != MISSING
@@ -351,9 +360,10 @@ def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories
 
 
 def fast_kept_pairs(current, skus, outlets, stock, special_weeks,
-                    medical_categories=None) -> DataFrame:
+                    medical_categories=None, parts: dict | None = None) -> DataFrame:
     """``kept_pairs`` of the classified grid without generating it."""
-    parts = _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
+    parts = parts or _classifier_parts(current, skus, outlets, stock, special_weeks,
+                                       medical_categories)
     lab = parts["label"]
     obs = (parts["observed"].where(~lab.isin(MISSING, UNCERTAIN)).select("sku_id", "outlet_id"))
     masks = _unobserved_masks(parts["pairs"], parts["row"], parts["cats"])

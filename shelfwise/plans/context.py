@@ -118,14 +118,21 @@ class Datasets:
         if "classified" in self.__dict__:
             return self.keep(grid.rollup_by_sku_week(self.classified))
         return self.keep(grid.fast_rollup(self.current_sales, self.t.sku_master, self.outlets,
-                                          self.t.stock_snapshot, self.special_weeks))
+                                          self.t.stock_snapshot, self.special_weeks,
+                                          parts=self.grid_parts))
 
     @cached_property
     def kept_pairs(self) -> DataFrame:
         if "classified" in self.__dict__:
             return self.keep(grid.kept_pairs(self.classified))
         return self.keep(grid.fast_kept_pairs(self.current_sales, self.t.sku_master, self.outlets,
-                                              self.t.stock_snapshot, self.special_weeks))
+                                              self.t.stock_snapshot, self.special_weeks,
+                                              parts=self.grid_parts))
+
+    @cached_property
+    def grid_parts(self) -> dict:
+        return grid.classifier_parts(self.current_sales, self.t.sku_master, self.outlets,
+                                     self.t.stock_snapshot, self.special_weeks)
 
     # ---- published forecasts and planning --------------------------------
     @cached_property
