@@ -8,7 +8,7 @@ window per (file, key), whose groups hold only the repeats of one key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import strip_ws
@@ -56,11 +56,22 @@ def validate_rows(rows: DataFrame, skus: DataFrame, outlets: DataFrame) -> DataF
     gates = file_gates(rows)
     known_sku = skus.select("sku_id").distinct().withColumn("_ks", F.lit(True))
     known_outlet = outlets.select("outlet_id").distinct().withColumn("_ko", F.lit(True))
-    key = [F.col("upload_id"), strip_ws("week_start_date"), F.col("sku_id"), F.col("outlet_id")]
-    dup = F.row_number().over(Window.partitionBy(*key).orderBy("row_no")) > 1
-    j = (rows.join(gates.select("upload_id", "file_error"), "upload_id")
-         .join(known_sku, "sku_id", "left").join(known_outlet, "outlet_id", "left")
-         .withColumn("_dup", dup))
+    # A row repeats a key when a smaller row_no of its file has the same
+    # (trimmed week, SKU, outlet); nulls count as equal.  The first row_no
+    # per key is a hash aggregate (no group is ever gathered in one task)
+    # joined back null-safely, so even a file whose rows share one key
+    # stays spread over the cluster.
+    keyed = rows.withColumn("_wk", strip_ws("week_start_date"))
+    first = (keyed.groupBy("upload_id", "_wk", "sku_id", "outlet_id")
+             .agg(F.min("row_no").alias("_first"))
+             .select(F.col("upload_id").alias("_u"), F.col("_wk").alias("_w"),
+                     F.col("sku_id").alias("_s"), F.col("outlet_id").alias("_o"), "_first"))
+    on = ((F.col("upload_id") == F.col("_u")) & F.col("_wk").eqNullSafe(F.col("_w"))
+          & F.col("sku_id").eqNullSafe(F.col("_s")) & F.col("outlet_id").eqNullSafe(F.col("_o")))
+    j = (keyed.join(first, on).withColumn("_dup", F.col("row_no") > F.col("_first"))
+         .drop("_u", "_w", "_s", "_o", "_first", "_wk")
+         .join(gates.select("upload_id", "file_error"), "upload_id")
+         .join(known_sku, "sku_id", "left").join(known_outlet, "outlet_id", "left"))
     u = F.col("units_sold")
     row_reasons = F.filter(F.array(
         F.when(u < 0, F.lit("NEGATIVE_UNITS")),
