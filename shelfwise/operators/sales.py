@@ -57,11 +57,6 @@ def week_array(weeks: DataFrame, col: str = "week_start_date") -> DataFrame:
     return weeks.agg(F.sort_array(F.collect_set(col)).alias("weeks"))
 
 
-def latest_week(current: DataFrame) -> DataFrame:
-    """One row, ``max_week``: the latest week of current sales."""
-    return current.agg(F.max("week_start_date").alias("max_week"))
-
-
 def zero_filled_weekly(current: DataFrame, key: str) -> DataFrame:
     """Units per (``key``, week) for every key seen and every week seen in
     current sales, 0 where nothing was sold.

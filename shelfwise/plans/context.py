@@ -12,7 +12,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import calendar as cal
 from shelfwise.operators import grid, masters, reorder, sales
@@ -163,6 +162,3 @@ class Datasets:
     @cached_property
     def plan(self) -> DataFrame:
         return reorder.assert_within_shelf_cap(self.plan_full).select(*reorder.PLAN_COLUMNS)
-
-    def lit_as_of(self):
-        return F.lit(self.as_of)

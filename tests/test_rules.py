@@ -242,3 +242,19 @@ def test_global_index_matches_row_number(spark):
     for r in rows:
         total += r.v
         assert r.cum == total
+
+
+def test_order_events_move_every_line_and_last_event_wins(spark):
+    t0 = dt.datetime(2024, 12, 1)
+    lines = spark.createDataFrame(
+        [("ST", "PO-1", s, dt.date(2024, 12, 1), 5, Decimal("1.00"), Decimal("5.00"), "Sup",
+          Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), "draft", t0) for s in ("A", "B")],
+        "store_id string, po_number string, sku_id string, created_date date, qty_ordered int, "
+        "unit_price decimal(12,2), total_value decimal(14,2), supplier_name string, "
+        "cgst_rate decimal(5,2), sgst_rate decimal(5,2), igst_rate decimal(5,2), po_status string, "
+        "updated_at timestamp")
+    events = spark.createDataFrame(
+        [("PO-1", "approved", t0 + dt.timedelta(days=1)), ("PO-1", "received", t0 + dt.timedelta(days=3))],
+        "po_number string, po_status string, updated_at timestamp")
+    merged = purchasing.po_status_merge(purchasing.apply_po_events(lines, events)).collect()
+    assert sorted((r.sku_id, r.po_status) for r in merged) == [("A", "received"), ("B", "received")]
