@@ -32,9 +32,14 @@ class Datasets:
     def __init__(self, spark: SparkSession, tables_dir: str, *,
                  as_of: dt.date = DEFAULT_AS_OF,
                  event: str = DEFAULT_EVENT, prior_event: str = DEFAULT_PRIOR_EVENT,
-                 materialize: bool = True):
+                 materialize: bool = True, current_sales: DataFrame | None = None):
+        """``current_sales`` may be a table already kept current (for example
+        by the streaming upsert); otherwise it is derived from the sales
+        history, which re-reads the whole load log."""
         self.spark = spark
         self.materialize = materialize
+        if current_sales is not None:
+            self.__dict__["current_sales"] = current_sales
         self.tables_dir = tables_dir
         self.t = TableSet(spark, tables_dir)
         self.as_of = as_of

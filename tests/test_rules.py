@@ -258,3 +258,14 @@ def test_order_events_move_every_line_and_last_event_wins(spark):
         "po_number string, po_status string, updated_at timestamp")
     merged = purchasing.po_status_merge(purchasing.apply_po_events(lines, events)).collect()
     assert sorted((r.sku_id, r.po_status) for r in merged) == [("A", "received"), ("B", "received")]
+
+
+def test_datasets_accept_a_maintained_current_table(spark, sf0001):
+    from shelfwise.operators.sales import latest_sales_rows
+    from shelfwise.plans.context import Datasets
+    from shelfwise.sources import read_table
+    current = latest_sales_rows(read_table(spark, sf0001, "sales_history"))
+    given = Datasets(spark, sf0001, current_sales=current)
+    assert given.current_sales is current
+    derived = Datasets(spark, sf0001, materialize=False)
+    assert given.classified.count() == derived.classified.count()
