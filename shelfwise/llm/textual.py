@@ -124,11 +124,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def word_hashes(texts: list[str | None], bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], *, bare: bool = False,
+                stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and each text's first word as an offset.
 
     A word is a run of characters other than space and tab to carriage
-    return, or with ``bare`` other than any ASCII sign; A-Z count as a-z.  Offsets have one entry more than texts.
+    return, or with ``bare`` other than any ASCII sign; A-Z count as a-z.  With ``stem``, only a word's first bytes count.  Offsets
+    have one entry more than texts.
     """
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     ends = np.cumsum([len(r) + 1 for r in raw])
@@ -136,6 +138,8 @@ def word_hashes(texts: list[str | None], bare: bool = False) -> tuple[np.ndarray
     inside = ~(_IS_MARK if bare else _IS_SPACE)[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, stops = edges[::2], edges[1::2]
+    if stem:
+        stops = np.minimum(stops, starts + stem)
     power, inverse = _power_tables(len(data))
     total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[data] * power, dtype=np.uint64)])
     hashes = mix((total[stops] - total[starts]) * inverse[starts]

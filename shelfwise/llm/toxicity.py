@@ -24,8 +24,10 @@ EXAMPLES = 12_000
 BLOCK = 64
 NEIGHBOURS = 15
 # Standard deviations by which a word's toxic examples must exceed chance.
-SURPRISE = 5.0
-LEAST_EXAMPLES = 4
+SURPRISE = 8.0
+LEAST_EXAMPLES = 5
+# Words count by their first bytes, so that endings do not matter.
+STEM = 8
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
 
 
 def _hashed(texts: list) -> list:
-    hashes, at = word_hashes(texts, bare=True)
+    hashes, at = word_hashes(texts, bare=True, stem=STEM)
     return [list_array([hashes[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])]
 
 
@@ -165,7 +167,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, *, text_col: str = "tex
     toxic examples among those without one.
     """
     def score(texts):
-        hashes, at = word_hashes(texts, bare=True)
+        hashes, at = word_hashes(texts, bare=True, stem=STEM)
         scores, evidence = np.full(len(texts), index.no_match), [[] for _ in texts]
         known = np.isin(hashes, index.words)
         for i in np.flatnonzero(np.add.reduceat(np.r_[known, False], at[:-1]) * (np.diff(at) > 0)):

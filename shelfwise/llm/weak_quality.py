@@ -18,10 +18,9 @@ from shelfwise.llm.textual import bounded_sample, field, map_texts, stored
 
 # Feature, the vote below the first limit, both limits, and the vote from the
 # second limit on; between them a labeller does not vote.
-LABELLERS = (("log_words", "bad", 3.0, 4.0, "good"), ("symbols_per_word", "good", 0.03, 0.15, "bad"),
-             ("repeat_share", "good", 0.1, 0.5, "bad"), ("distinct_share", "bad", 0.2, 0.35, "good"),
-             ("top_word_share", "good", 0.1, 0.2, "bad"), ("upper_share", "good", 0.1, 0.5, "bad"),
-             ("mark_share", "good", 0.06, 0.12, "bad"))
+LABELLERS = (("symbols_per_word", "good", 0.03, 0.15, "bad"), ("repeat_share", "good", 0.1, 0.5, "bad"),
+             ("distinct_share", "bad", 0.2, 0.35, "good"), ("top_word_share", "good", 0.25, 0.5, "bad"),
+             ("upper_share", "good", 0.1, 0.5, "bad"), ("mark_share", "good", 0.06, 0.12, "bad"))
 # Texts that train the linear scorer at most, and its hashed features.
 TRAINING_ROWS, BUCKET_BITS = 4_000, 11
 BUCKETS = 1 << BUCKET_BITS
