@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import byte_bpe, decontamination, jaccard_join, language_mixture, quality_rules
 from shelfwise.llm.jobs import read, token_ranks
-from shelfwise.llm.textual import stored
+from shelfwise.llm.textual import if_small, stored
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose id is not among the rejected rows."""
+    ids = stored(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(if_small(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,21 +31,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     verdicts = quality_rules.judge_quality(docs, read(spark, tables_dir, "labels"))
-    rejected = verdicts.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, verdicts.where(~F.col("kept")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
     groups = jaccard_join.jaccard_components(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, decontamination.find_leaks(docs, read(spark, tables_dir, "benchmark")))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

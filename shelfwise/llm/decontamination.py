@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textual import stored
+from shelfwise.llm.textual import if_small, stored
 
 
 def _shingles(text: str, words: int) -> Column:
@@ -74,7 +74,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, words: int = 5, percent: in
         .select("id", "item_id"), "candidates")
 
     whole = sketches.select("item_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    suspects = texts.join(candidates.select("id").distinct(), "id", "left_semi")
+    suspects = texts.join(if_small(candidates.select("id").distinct()), "id", "left_semi")
     shared = (suspects.select("id", F.explode(_shingles("text", words)).alias("shingle"))
               .join(whole, "shingle").join(candidates, ["id", "item_id"], "left_semi").distinct()
               .groupBy("id", "item_id", "n_shingles").agg(F.count(F.lit(1)).alias("n_shared")))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.textual import field, list_array, map_texts, shingle_sets, stored
+from shelfwise.llm.textual import field, if_small, list_array, map_texts, shingle_sets, stored
 
 # Extra shingles asked for in a prefix, in percent of the set's size: of
 # every set, and of sets that have candidates.
@@ -67,6 +67,13 @@ def document_sets(docs: DataFrame, words: int, *, id_col: str = "doc_id",
                      text=text_col, keep=[id_col])
 
 
+def _found_elsewhere(sets: DataFrame) -> DataFrame:
+    """Per set how many shingles of its short prefix another set offers."""
+    offers = sets.select("node", F.explode("shingles").alias("shingle"))
+    common = offers.groupBy("shingle").count().where("count > 1").select("shingle")
+    return offers.join(common, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("found"))
+
+
 def _shared(sets: DataFrame, percent: int, extra: int) -> DataFrame:
     """Prefix shingles that more than one set offers, with their number of
     sets; only for sets that have as many of them as a link needs."""
@@ -121,15 +128,15 @@ def _block_links(percent: int):
     return links
 
 
-def similar_sets(families: DataFrame, percent: int) -> DataFrame:
+def similar_sets(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """``(node, root, n_links)`` rows: links found in each compared block.
 
-    ``families`` holds ``family, node, n_shingles, copies, shingles``.  A
-    family above ``BLOCK`` sets is dealt into blocks, and each pair of blocks
+    ``sets`` holds ``node, n_shingles, copies, shingles`` and ``families`` the
+    ``family`` of each node that has one.  A family above ``BLOCK`` sets is dealt into blocks, and each pair of blocks
     is compared in a group of its own.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_blocks"))
-    dealt = (families.join(sizes, "family")
+    dealt = (sets.join(families.join(sizes, "family"), "node")
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
              .select("family", F.least("block", "other").alias("i"),
@@ -157,15 +164,17 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80,
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = document_sets(slim, words, id_col="id")
     offered = stored(sets.withColumn("shingles", _prefix(percent, SHORT)), "prefixes")
-    classes = (offered.where("node is not null").groupBy("node")
+    classes = (offered.where("node is not null").groupBy("node", "n_shingles")
                .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
 
     single = offered.where("node is not null").dropDuplicates(["node"])
-    with_candidates = stored(_shared_nodes(single, percent).join(classes, "node"), "candidates")
-    again = slim.join(with_candidates.select(F.col("first_id").alias("id")).distinct(),
+    least = _matches(_needed(F.col("n_shingles"), percent), SHORT)
+    candidates = stored(_found_elsewhere(single).join(classes, "node").where(F.col("found") >= least)
+                        .select("node", "first_id", "copies"), "candidates")
+    again = slim.join(if_small(candidates.select(F.col("first_id").alias("id")).distinct()),
                       "id", "left_semi")
     whole = stored(document_sets(again, words, id_col="id").drop("id")
-                   .dropDuplicates(["node"]).join(with_candidates.drop("first_id"), "node"), "sets")
+                   .dropDuplicates(["node"]).join(candidates.drop("first_id"), "node"), "sets")
 
     shared = _shared(whole, percent, LONG)
     rarest = F.slice("found", F.lit(1), F.size("found") - F.col("least") + 1)
@@ -173,11 +182,11 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80,
     hubs = ties.groupBy("shingle").agg(F.min("node").alias("hub"))
     families = connected_components(ties.join(hubs, "shingle").select("node", "hub"), "node", "hub")
     compared = stored(similar_sets(
-        whole.join(families.select("node", F.col("component").alias("family")), "node"), percent), "links")
+        whole, families.withColumnRenamed("component", "family"), percent), "links")
 
     joined = connected_components(compared, "node", "root")
     linked = compared.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    known = classes.join(joined, "node", "left").join(linked, "node", "left")
+    known = classes.drop("n_shingles").join(joined, "node", "left").join(linked, "node", "left")
     lowest = (known.where("component is not null").groupBy("component")
               .agg(F.min("first_id").alias("lowest")))
     known = known.join(lowest, "component", "left").select(
@@ -187,12 +196,3 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80,
         F.col("id").alias(id_col), "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
-
-
-def _shared_nodes(single: DataFrame, percent: int) -> DataFrame:
-    """Sets whose short prefix has as many shared shingles as a link needs."""
-    offers = single.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-    common = offers.groupBy("shingle").count().where("count > 1").select("shingle")
-    least = _matches(_needed(F.col("n_shingles"), percent), SHORT)
-    return (offers.join(common, "shingle").groupBy("node", "n_shingles").count()
-            .where(F.col("count") >= least).select("node"))

@@ -25,7 +25,7 @@ COMMON, SHARED, HIDDEN = 95, 32, 16
 CLASSES = COMMON + SHARED + 1  # and one for places outside the text
 OUTSIDE = CLASSES - 1
 OFFSETS = (-2, -1, 1, 2)
-BATCH, RATE = 4_096, 0.4
+BATCH, RATE = 1_024, 1.0
 SHAPES = ((len(OFFSETS), CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
 
 

@@ -73,6 +73,15 @@ def stored(df: DataFrame, name: str = "corpus") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def if_small(ids: DataFrame, rows: int = 4_000_000) -> DataFrame:
+    """Offer a table of ids for broadcast if it has at most ``rows`` rows.
+
+    Joined texts then need not move.  Beyond that Spark shuffles both sides,
+    after its own run-time filter on the larger one.
+    """
+    return F.broadcast(ids) if ids.count() <= rows else ids
+
+
 def bounded_sample(df: DataFrame, key: str, bound: int) -> DataFrame:
     """About ``bound`` of the distinct ``key`` values, or all if there are
     fewer; which ones depends on their hash alone."""

@@ -40,7 +40,7 @@ def votes() -> Column:
 def weigh_labellers(patterns: list[str], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per pattern the probability of a good text; per labeller and class (bad,
     good) how often it votes none, bad and good."""
-    votes_ = np.array([[int(d) for d in p] for p in patterns]).reshape(len(patterns), len(LABELLERS))
+    votes_ = np.array([list(p) for p in patterns], int).reshape(len(patterns), len(LABELLERS))
     bad, good = (votes_ == 1).sum(axis=1), (votes_ == 2).sum(axis=1)
     posterior = (good + 1) / (good + 2 * bad + 2)  # a bad mark weighs more at first
     table = np.zeros((len(LABELLERS), 2, 3))
