@@ -2,8 +2,9 @@
 
 A window without ``partitionBy`` moves every row into one task.  At SKU
 grain that is fine for thousands of rows but not for hundreds of millions.
-``global_index`` range-partitions the rows by the sort order, numbers them
-within each range, and adds per-range offsets (one small row per range,
+``global_index`` range-partitions the rows by the sort order and checkpoints
+them in the shared folder, so that the ranges are drawn once.  It then numbers
+the rows within each range and adds per-range offsets (one small row per range,
 broadcast), so the work stays spread over the cluster.
 """
 
@@ -26,6 +27,8 @@ def global_index(df: DataFrame, order: list[Column], index_col: str,
               .withColumn("_pid", F.spark_partition_id()))
     for name, value in running.items():
         parted = parted.withColumn(f"_v_{name}", value)
+    # Ranges are sampled: a second run of this shuffle would draw others.
+    parted = parted.checkpoint()
     w = Window.partitionBy("_pid").orderBy(*order)
     local = parted.withColumn("_ln", F.row_number().over(w))
     for name in running:

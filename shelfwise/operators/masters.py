@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import is_blank
+from shelfwise.functions.ranking import top_k
 
 # Defaults for absent master fields: shelf life (days), minimum order
 # quantity, supplier lead time (days) and outlet channel.
@@ -119,19 +120,17 @@ def search_skus(skus: DataFrame, text: str, category: str | None, page: int,
                 page_size: int = 25) -> DataFrame:
     """Case-insensitive substring search with a category filter, one page.
 
-    Matches are numbered by ``sku_id``; the numbering window is a global
-    sort, which Spark runs as a range-partitioned sort, and the page is a
-    filter on the position.
+    Matches are numbered by ``sku_id``.  Every task keeps only the rows up to
+    the end of the page, and only those are merged and numbered.
     """
     needle = text.lower()
     match = (F.lower("product_name").contains(needle) | F.lower("sku_id").contains(needle))
     if category is not None:
         match = match & (F.col("category") == category)
     hits = skus.where(match).select("sku_id", "product_name", "category")
-    numbered = hits.withColumn("position", F.row_number().over(Window.orderBy("sku_id")))
-    lo, hi = (page - 1) * page_size + 1, page * page_size
-    return (numbered.where(F.col("position").between(lo, hi))
-            .select(F.col("position").cast("int"), "sku_id", "product_name", "category"))
+    numbered = top_k(hits, [F.col("sku_id")], page * page_size, "position")
+    return (numbered.where(F.col("position") > (page - 1) * page_size)
+            .select("position", "sku_id", "product_name", "category"))
 
 
 def upsert_skus(master: DataFrame, upload: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``Datasets`` wires the operators together.  Each property is a DataFrame
 built on first use and reused by later properties, so one job that needs,
-say, the classified grid and the reorder plan plans each once.  Nothing is
-computed until an action runs.
+say, the classified grid and the reorder plan plans each once.  Intermediates
+that several steps read are computed and written when they are first used.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import calendar as cal
 from shelfwise.operators import grid, masters, reorder, sales
@@ -83,9 +84,20 @@ class Datasets:
     def current_sales(self) -> DataFrame:
         return self.keep(sales.latest_sales_rows(self.t.sales_history))
 
+    def sales_since(self, days: int) -> DataFrame:
+        """Current sales of the last ``days`` days before the latest week and
+        that week; older loads are left out before the latest are picked."""
+        if "current_sales" in self.__dict__:
+            rows, pick = self.current_sales, lambda df: df
+        else:
+            rows, pick = self.t.sales_history, sales.latest_sales_rows
+        last = rows.agg(F.max("week_start_date")).scalar()
+        return pick(rows.where(F.col("week_start_date") >= F.date_sub(last, days)))
+
     @cached_property
     def weeks(self) -> DataFrame:
-        return sales.sales_weeks(self.current_sales)
+        # The week is part of the key, so superseded loads have no others.
+        return self.keep(sales.sales_weeks(self.t.sales_history))
 
     @cached_property
     def festive_weeks(self) -> DataFrame:

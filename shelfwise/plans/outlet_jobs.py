@@ -16,7 +16,7 @@ DEFAULT_SEARCH = ("shampoo", "personal_care", 2)
 def outlet_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average weekly units per outlet over the last eight weeks."""
     d = Datasets(spark, tables_dir)
-    return outlets.outlet_run_rate(d.current_sales, d.outlets)
+    return outlets.outlet_run_rate(d.sales_since(outlets.RECENT_DAYS), d.outlets)
 
 
 def outlet_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def outlet_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight-week revenue per channel, outlet counts and revenue per outlet."""
     d = Datasets(spark, tables_dir)
-    return outlets.channel_rollup(d.current_sales, d.skus, d.outlets)
+    return outlets.channel_rollup(d.sales_since(outlets.RECENT_DAYS), d.skus, d.outlets)
 
 
 def outlet_network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,11 +59,10 @@ def tax_field_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_scope_listing(spark: SparkSession, tables_dir: str,
-                        store_ids: list[str] | None = None) -> DataFrame:
-    """SKUs and outlets visible to a user of the given stores."""
+                        store_ids: list[str] | None = DEFAULT_SCOPE) -> DataFrame:
+    """SKUs and outlets visible to a user of the given stores (None: all)."""
     d = Datasets(spark, tables_dir)
-    scope = DEFAULT_SCOPE if store_ids is None else store_ids
-    return masters.scope_to_stores(d.skus, d.outlets, scope)
+    return masters.scope_to_stores(d.skus, d.outlets, store_ids)
 
 
 def sku_search_page(spark: SparkSession, tables_dir: str, text: str = DEFAULT_SEARCH[0],

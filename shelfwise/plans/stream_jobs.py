@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans.context import Datasets
 from shelfwise.session import scratch_path
+from shelfwise.sources.attempts import is_folder
 from shelfwise.streaming import jobs
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A table as a stream: the files of its folder, or its only file."""
+    path = f"{tables_dir}/{table}.parquet"
+    if is_folder(spark, path):
+        return jobs.read_stream(spark, path, table)
     return jobs.read_stream(spark, tables_dir, table, files=f"{table}.parquet")
 
 

@@ -20,6 +20,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in its file system."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Committed attempt folders matching ``pattern`` (a glob ending in
     ``attempt=*``), sorted by path."""

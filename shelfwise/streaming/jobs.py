@@ -24,9 +24,6 @@ from shelfwise.sources.attempts import one_per_slot, write_attempt
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.functions import strip_ws
 
-# Scans can arrive days late; replays of one delivery within this lateness
-# are dropped in the stream (bounded state), later ones by the compaction.
-DEFAULT_LATENESS = "7 days"
 DEFAULT_SHELF_LIFE = 365
 
 
@@ -80,13 +77,11 @@ SCAN_PARTIAL_SCHEMA = ("scan_id long, c struct<sku_code:string,qty_received:int,
                        "copies long")
 
 
-def dedupe_scans(spark: SparkSession, scans: DataFrame, work_dir: str,
-                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Count every scan once: one row per ``scan_id`` with its content, the
-    earliest arrival and the number of copies received."""
-    deduped = (scans.withWatermark("received_at", lateness)
-               .dropDuplicatesWithinWatermark(["scan_id", "received_at"]))
-    run_to_end(deduped, _partial_writer(f"{work_dir}/scan_partials", _scan_partial),
+def dedupe_scans(spark: SparkSession, scans: DataFrame, work_dir: str) -> DataFrame:
+    """Count every scan once, however late it comes: one row per ``scan_id``
+    with its content, the earliest arrival and the number of copies received.
+    Copies in different micro-batches meet in the compaction."""
+    run_to_end(scans, _partial_writer(f"{work_dir}/scan_partials", _scan_partial),
                f"{work_dir}/scan_checkpoint")
     return compact_scans(read_partials(spark, f"{work_dir}/scan_partials", SCAN_PARTIAL_SCHEMA))
 

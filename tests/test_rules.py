@@ -231,17 +231,15 @@ def test_unknown_ids_are_case_and_space_sensitive(spark):
 
 
 def test_global_index_matches_row_number(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("v"), F.col("id"))
+    n = 100_000
+    df = spark.range(0, n).select((F.col("id") * 7919 % 5003).alias("v"), F.col("id"),
+                                  F.concat(F.lit("sku "), F.col("id")).alias("name"))
     ranked = global_index(df, [F.col("v").desc(), F.col("id")], "pos",
-                          running={"cum": F.col("v")})
-    rows = sorted(ranked.collect(), key=lambda r: r.pos)
-    expect = sorted(df.collect(), key=lambda r: (-r.v, r.id))
-    assert [r.id for r in rows] == [r.id for r in expect]
-    assert [r.pos for r in rows] == list(range(1, 5001))
-    total = 0
-    for r in rows:
-        total += r.v
-        assert r.cum == total
+                          running={"cum": F.col("v")}).toPandas().sort_values("pos")
+    expect = df.toPandas().sort_values(["v", "id"], ascending=[False, True])
+    assert ranked["pos"].tolist() == list(range(1, n + 1))
+    assert ranked["name"].tolist() == expect["name"].tolist()
+    assert ranked["cum"].tolist() == expect["v"].cumsum().tolist()
 
 
 def test_order_events_move_every_line_and_last_event_wins(spark):

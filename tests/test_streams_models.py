@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.boosting import GradientBoostedTrees
 from shelfwise.operators import forecast, retrieval, sales
-from shelfwise.plans import planning_jobs, sales_jobs, upload_jobs
+from shelfwise.plans import planning_jobs, sales_jobs, stream_jobs, upload_jobs
 from shelfwise.sources import read_table
 from shelfwise.streaming import jobs
 
@@ -84,6 +84,24 @@ def test_scan_dedupe_counts_each_scan_once(spark, sf0001):
     _same(out.select("scan_id", "copies", "first_received_at"), expect)
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    scans = read_table(spark, sf0001, "scans")
+    scans.repartition(3).write.parquet(f"{tmp_path}/scans.parquet")
+    _same(stream_jobs.scan_dedupe(spark, str(tmp_path)), stream_jobs.scan_dedupe(spark, sf0001))
+
+
+def test_late_scans_are_kept(spark, tmp_path):
+    for day in ("2024-03-01", "2024-04-01", "2024-01-05"):
+        row = (int(day[5:7]), "S", 1, None, None, "ST", dt.datetime.fromisoformat(day))
+        (spark.createDataFrame([row], "scan_id long, sku_code string, qty_received int, "
+                               "batch_expiry date, scanned_at timestamp, store_id string, "
+                               "received_at timestamp")
+         .coalesce(1).write.mode("append").parquet(f"{tmp_path}/in"))
+    scans = jobs.read_stream(spark, f"{tmp_path}/in", "scans", max_files=1)
+    found = jobs.dedupe_scans(spark, scans, f"{tmp_path}/work").collect()
+    assert sorted(r.scan_id for r in found) == [1, 3, 4]
+
+
 def test_upload_stream_equals_batch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="uploads-")
     landing = f"{work}/landing"
