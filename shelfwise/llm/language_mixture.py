@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textual import field, map_texts, mix
+from shelfwise.llm.textual import field, map_texts, mix, text_slices
 
 # Trigrams are counted in this many hash buckets per language.
 BUCKETS = 1 << 14
@@ -75,9 +75,9 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text",
         for batch in batches:
             texts = batch.column(1).to_pylist()
             langs = np.array([number.get(x, -1) for x in batch.column(0).to_pylist()])
-            for start in range(0, len(texts), 500):
-                grams, first, doc = _words(texts[start:start + 500])
-                lang = np.repeat(langs[start:start + 500][doc], np.diff([*first, len(grams)]))
+            for a, b in text_slices(texts):
+                grams, first, doc = _words(texts[a:b])
+                lang = np.repeat(langs[a:b][doc], np.diff([*first, len(grams)]))
                 known = lang >= 0
                 total += np.bincount(lang[known] * BUCKETS + grams[known],
                                      minlength=total.size).reshape(total.shape)

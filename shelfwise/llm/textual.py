@@ -15,7 +15,7 @@ from shelfwise.session import scratch_path
 
 # Texts are handled in slices of about this many characters, so that the
 # working arrays of one task stay small whatever the batch holds.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 TEXT = "_text_"
 
