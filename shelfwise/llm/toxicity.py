@@ -14,10 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textual import bounded_sample, field, list_array, map_texts, word_hashes
+from shelfwise.llm.textual import bounded_sample, field, list_array, map_texts, stored, word_hashes
 
 # Labelled documents in the index at most.
 EXAMPLES = 12_000
@@ -79,33 +80,26 @@ class ExampleIndex:
         return word, weight / max(np.sqrt((weight**2).sum()), 1e-12)
 
 
-def build_index(ids: np.ndarray, labels: np.ndarray, texts: list[np.ndarray]) -> ExampleIndex:
-    """Index examples given as their word hashes, repeats included."""
-    n, base = len(ids), float(labels.mean()) if len(ids) else 0.0
-    owner = np.repeat(np.arange(n), [len(t) for t in texts])
-    flat = np.concatenate(texts) if n else np.zeros(0, np.uint64)
-    order = np.lexsort((owner, flat))
-    flat, owner = flat[order], owner[order]
-    first = np.flatnonzero(np.r_[True, (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])]) if len(flat) else order
-    times = np.diff(np.r_[first, len(flat)])
-    flat, owner = flat[first], owner[first]
-    words, number = np.unique(flat, return_inverse=True)
-    seen = np.bincount(number, minlength=len(words))
-    toxic = np.bincount(number, labels[owner], minlength=len(words))
-    surprise = (toxic - seen * base) / np.sqrt(np.maximum(seen * base * (1 - base), 1e-9))
-    chosen = (seen >= LEAST_EXAMPLES) & (surprise >= SURPRISE)
-    keep = chosen[number]
-    word, owner, times = (np.cumsum(chosen) - 1)[number[keep]], owner[keep], times[keep]
-    words, idf = words[chosen], np.log(1 + n / np.maximum(seen[chosen], 1))
-
-    # Only examples with a chosen word can be near; they get new positions,
-    # ordered by their first word so that blocks hold similar ones.
-    weight = (1 + np.log(times)) * idf[word]
-    norm = np.sqrt(np.bincount(owner, weight**2, minlength=n))
-    lead = np.full(n, len(words))
+def build_index(words: pd.DataFrame, found: pd.DataFrame, n: int, n_toxic: float) -> ExampleIndex:
+    """Index the examples in ``found`` (``id, label, word, times``).
+
+    ``words`` has each telling word's hash and its number of examples
+    (``seen``); ``n`` examples in all, of which ``n_toxic`` are toxic.
+    """
+    words = words.assign(word=words["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
+    idf = np.log(1 + n / words["seen"].to_numpy(float))
+    words = words["word"].to_numpy()
+    word = np.searchsorted(words, found["word"].to_numpy(np.int64).view(np.uint64))
+    ids, first, owner = np.unique(found["id"].to_numpy(), return_index=True, return_inverse=True)
+    labels = found["label"].to_numpy(float)[first]
+
+    # Examples are ordered by their first word, so that blocks hold similar ones.
+    weight = (1 + np.log(found["times"].to_numpy(float))) * idf[word]
+    norm = np.sqrt(np.bincount(owner, weight**2, minlength=len(ids)))
+    lead = np.full(len(ids), len(words))
     np.minimum.at(lead, owner, word)
-    held = np.argsort(lead, kind="stable")[:int((norm > 0).sum())]
-    place = np.zeros(n, np.int64)
+    held = np.argsort(lead, kind="stable")
+    place = np.zeros(len(ids), np.int64)
     place[held] = np.arange(len(held))
     weight, example = weight / norm[owner], place[owner]
     order = np.lexsort((example, word))
@@ -115,9 +109,9 @@ def build_index(ids: np.ndarray, labels: np.ndarray, texts: list[np.ndarray]) ->
                             np.arange(len(words))[:, None] * (blocks + 1.0) + np.arange(blocks + 1))
     block_max = np.zeros((len(words), blocks))
     np.maximum.at(block_max, (word, example // BLOCK), weight)
-    rest = np.delete(labels, held)
+    others, base = n - len(ids), n_toxic / max(n, 1)
     index = ExampleIndex(words, idf, start, example, weight, block_max, ids[held], labels[held],
-                         float((rest.sum() + base) / (len(rest) + 1)), np.zeros(0), np.zeros(0))
+                         float((n_toxic - labels.sum() + base) / (others + 1)), np.zeros(0), np.zeros(0))
 
     mine = np.split(np.argsort(example, kind="stable"),
                     np.cumsum(np.bincount(example, minlength=len(held)))[:-1]) if len(held) else []
@@ -140,6 +134,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic") -> ExampleIndex:
     """Index about ``EXAMPLES`` labelled documents at most.
 
+    Spark counts their words; only telling words and where they occur reach
+    the driver.
     Labels other than 0 and 1 are ignored; an id with several labels is toxic
     if one of them says so.
     """
@@ -147,10 +143,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     # The sample has a bounded number of rows, so it may be broadcast.
     chosen = F.broadcast(known.join(bounded_sample(known, id_col, EXAMPLES), id_col))
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col)
-    rows = (map_texts(texts, _hashed, [field("hashes", "array<long>")], keep=[id_col, "label"])
-            .dropDuplicates([id_col]).toPandas().sort_values(id_col))
-    return build_index(rows[id_col].to_numpy(), rows["label"].to_numpy(float),
-                       [np.asarray(h, np.int64).view(np.uint64) for h in rows["hashes"]])
+    hashed = stored(map_texts(texts, _hashed, [field("hashes", "array<long>")], keep=[id_col, "label"])
+                    .withColumnRenamed(id_col, "id").dropDuplicates(["id"]), "examples")
+    n, n_toxic = hashed.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    base = n_toxic / max(n, 1)
+    chance = F.col("seen") * F.lit(base)
+    surprise = (F.col("toxic") - chance) / F.sqrt(F.greatest(chance * (1 - base), F.lit(1e-9)))
+    words = stored(hashed.select("label", F.explode(F.array_distinct("hashes")).alias("word"))
+                   .groupBy("word").agg(F.count(F.lit(1)).alias("seen"), F.sum("label").alias("toxic"))
+                   .where((F.col("seen") >= LEAST_EXAMPLES) & (surprise >= SURPRISE))
+                   .select("word", "seen"), "words")
+    found = (hashed.select("id", "label", F.explode("hashes").alias("word")).join(words, "word")
+             .groupBy("id", "label", "word").agg(F.count(F.lit(1)).alias("times")))
+    return build_index(words.toPandas(), found.toPandas(), n, float(n_toxic))
 
 
 def _hashed(texts: list) -> list:
