@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.textual import stored
+
 # Marks of a turn: before the role, before the text, and after the text.
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 
@@ -74,12 +76,14 @@ def _paths(messages: DataFrame, branches: int) -> DataFrame:
     path = (leaf.join(reach, ["tree_id", "message_id"])
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
             .select("tree_id", F.col("message_id").alias("leaf_id"), "message_id",
-                    F.col("steps").alias("depth"), "rank"))
+                    F.col("steps").alias("depth"), "rank").checkpoint())
     for k, jump in enumerate(jumps):
         above = path.join(jump, (path.tree_id == jump.tree_id) & (path.message_id == jump["from"])).select(
             path.tree_id, "leaf_id", F.col("to").alias("message_id"),
             (F.col("depth") - 2**k).alias("depth"), "rank")
-        path = path.unionByName(above)
+        # Each round reads the last one twice: without a stored copy the plan
+        # would double every time.
+        path = path.unionByName(above).checkpoint()
     return path
 
 
@@ -94,6 +98,7 @@ def format_replies(messages: DataFrame, *, branches: int = 1, learn_role: str =
     texts count as empty.  A message is a root unless its parent is in the tree
     and has a smaller id.
     """
+    messages = stored(messages, "messages")
     path = _paths(messages, branches)
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     turns = (path.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
