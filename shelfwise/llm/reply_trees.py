@@ -67,11 +67,12 @@ def _paths(messages: DataFrame, branches: int) -> DataFrame:
         further = reach.select("tree_id", F.col("message_id").alias("above"),
                                F.col("above").alias("next"), F.col("steps").alias("more"),
                                F.col("score").alias("extra"))
-        reach = (reach.join(further, ["tree_id", "above"], "left")
+        # Messages that have reached their root are done and join no more.
+        moved = (reach.where("above is not null").join(further, ["tree_id", "above"])
                  .select("tree_id", "message_id", F.col("next").alias("above"),
-                         (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-                         (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"))
-                 .checkpoint())
+                         (F.col("steps") + F.col("more")).alias("steps"),
+                         (F.col("score") + F.col("extra")).alias("score")))
+        reach = reach.where("above is null").unionByName(moved).checkpoint()
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("steps"), "message_id")
     path = (leaf.join(reach, ["tree_id", "message_id"])
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
