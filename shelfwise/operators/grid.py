@@ -18,6 +18,10 @@ The pairs are crossed with one broadcast row holding the sorted week array
 and exploded inside the task, so grid rows are generated and labelled in one
 whole-stage-codegen pipeline, partitioned by (SKU, outlet).  Aggregates over
 the grid (reports, series) then shuffle only their partial results.
+
+Forecasts and segments need no cells of pairs that never sold, unless the
+SKU is low on stock.  Their rollups start from the pairs in the sales, and
+count active outlets per week for the SKUs that are low on stock.
 """
 
 from __future__ import annotations
@@ -96,29 +100,36 @@ def _has_bit(words: str, idx: str = "idx"):
                              f"{idx} % 64) & 1) = 1"), F.lit(False))
 
 
-def _pairs(current, skus, outlets, stock, index, width):
-    """All (SKU, outlet) pairs of current sales with what their labels need:
-    category, low-stock flag, channel, the outlet's active weeks (bitmask),
-    weeks sold and reported, and the pair's observed weeks (bitmask)."""
+def _sku_side(current, skus, stock):
+    """Per SKU of current sales: category and low-stock flag."""
     low = low_stock_skus(stock, skus).select("sku_id").distinct().withColumn("is_low", F.lit(True))
-    sku_side = (current.select("sku_id").distinct()
-                .join(skus.select("sku_id", "category"), "sku_id", "left")
-                .join(low, "sku_id", "left")
-                .select("sku_id", "category", F.coalesce("is_low", F.lit(False)).alias("is_low")))
+    categories = skus.groupBy("sku_id").agg(F.min("category").alias("category"))
+    return (current.select("sku_id").distinct()
+            .join(categories, "sku_id", "left")
+            .join(low, "sku_id", "left")
+            .select("sku_id", "category", F.coalesce("is_low", F.lit(False)).alias("is_low")))
+
+
+def _outlet_side(current, outlets, index, width):
+    """Per outlet of current sales: weeks reported, active weeks (bitmask;
+    null without any) and channel."""
     per_week = (current.groupBy("outlet_id", "week_start_date")
                 .agg(F.sum(units()).alias("total"))
                 .join(F.broadcast(index), "week_start_date"))
     active = _bits(per_week.where(F.col("total") != 0), ["outlet_id"], "active_bits", width)
     reported = per_week.groupBy("outlet_id").agg(F.count_if(F.col("total") > 0).alias("weeks_reported"))
-    outlet_side = (reported.join(active, "outlet_id", "left")
-                   .join(outlets.select("outlet_id", "channel"), "outlet_id", "left"))
+    channels = outlets.groupBy("outlet_id").agg(F.min("channel").alias("channel"))
+    return reported.join(active, "outlet_id", "left").join(channels, "outlet_id", "left")
+
+
+def _sold_pairs(current, index, width):
+    """Per (SKU, outlet) in current sales: observed weeks (bitmask) and the
+    number of weeks with units > 0."""
     cells = current.select("sku_id", "outlet_id", "week_start_date", "units_sold").join(
         F.broadcast(index), "week_start_date")
     observed = _bits(cells, ["sku_id", "outlet_id"], "observed_bits", width)
     sold = cells.groupBy("sku_id", "outlet_id").agg(F.count_if(units() > 0).alias("weeks_sold"))
-    return (sku_side.crossJoin(outlet_side)
-            .join(observed.join(sold, ["sku_id", "outlet_id"]), ["sku_id", "outlet_id"], "left")
-            .withColumn("weeks_sold", F.coalesce("weeks_sold", F.lit(0)).cast("long")))
+    return observed.join(sold, ["sku_id", "outlet_id"])
 
 
 def pair_cells(current: DataFrame) -> DataFrame:
@@ -230,14 +241,21 @@ def classify_sales(current: DataFrame, skus: DataFrame, outlets: DataFrame,
     ``special_weeks`` holds the festive and promotion weeks
     (``week_start_date``).
     """
-    parts = _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
+    parts = classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories,
+                             every_pair=True)
     observed, empty, label = parts["observed"], parts["empty"], parts["label"]
     cols = [*GRID_COLUMNS, label.alias("row_classification")]
     return observed.select(*cols).unionByName(empty.select(*cols))
 
 
-def _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories=None):
-    """Everything the classifier and its fast rollups share."""
+def classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories=None, *,
+                     every_pair: bool = False) -> dict:
+    """The classifier's shared pieces (pair attributes, observed and generated
+    cells and the label), to pass to several consumers so they are built once.
+
+    ``every_pair`` crosses all SKUs with all outlets, for the full grid;
+    otherwise only pairs with sales are held.
+    """
     cats = medical_categories or MEDICAL_CATEGORIES
     index = reuse(_week_index(current))
     row = _week_row(index)
@@ -245,7 +263,14 @@ def _classifier_parts(current, skus, outlets, stock, special_weeks, medical_cate
                            "special_bits", row)
     row = reuse(row.crossJoin(special))
     special = row.select("special_bits")
-    pairs = reuse(_pairs(current, skus, outlets, stock, index, row))
+    sku_side = reuse(_sku_side(current, skus, stock))
+    outlet_side = reuse(_outlet_side(current, outlets, index, row))
+    sold = _sold_pairs(current, index, row)
+    if every_pair:
+        pairs = sku_side.crossJoin(outlet_side).join(sold, ["sku_id", "outlet_id"], "left")
+    else:
+        pairs = sold.join(sku_side, "sku_id").join(outlet_side, "outlet_id")
+    pairs = reuse(pairs.withColumn("weeks_sold", F.coalesce("weeks_sold", F.lit(0)).cast("long")))
     observed, empty = _grid_parts(current, pairs, index, row)
     observed = observed.crossJoin(F.broadcast(special))
     freq = _frequency("weeks_sold", "weeks_reported")
@@ -263,7 +288,7 @@ def _classifier_parts(current, skus, outlets, stock, special_weeks, medical_cate
                    F.when(F.col("category").isin(*cats), TRUE_ZERO).otherwise(MISSING))
              .otherwise(UNCERTAIN))
     return {"observed": observed, "empty": empty, "label": label, "pairs": pairs, "row": row,
-            "index": index, "cats": cats}
+            "skus": sku_side, "outlets": outlet_side, "cats": cats}
 
 
 def _unobserved_masks(pairs: DataFrame, row: DataFrame, cats) -> DataFrame:
@@ -301,28 +326,20 @@ def _unobserved_masks(pairs: DataFrame, row: DataFrame, cats) -> DataFrame:
                            .bitwiseAND(F.bitwise_not(word("observed_bits", i)))
                            .bitwiseAND(F.col(const).bitwiseOR(
                                F.when(F.col("_sp"), word("special_bits", i)).otherwise(F.lit(0)))))
-    return j.select("sku_id", "outlet_id", mask("_kc").alias("kept_words"),
+    return j.select("sku_id", "outlet_id", "channel", mask("_kc").alias("kept_words"),
                     mask("_uc").alias("usable_words"))
 
 
-def classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories=None) -> dict:
-    """The classifier's shared pieces (week index, pair attributes, the
-    observed and generated cells and the label), to pass to several
-    consumers so they are built once."""
-    return _classifier_parts(current, skus, outlets, stock, special_weeks, medical_categories)
-
-
-def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories=None,
-                parts: dict | None = None) -> DataFrame:
+def fast_rollup(parts: dict) -> DataFrame:
     """``rollup_by_sku_week`` of the classified grid without generating it.
 
-    Observed cells (the sales rows) are labelled one by one; unobserved
+    Observed cells (the sales rows) are labelled one by one.  Unobserved
     cells contribute only whether some outlet's cell of the week is kept or
-    usable, which is an OR of per-pair week bitmasks per SKU.  The work is
-    proportional to sales rows plus pairs x weeks / 64, not to the grid.
+    usable.  For SKUs low on stock that holds when more outlets were active
+    than reported the SKU among them; for the others it is an OR of week
+    bitmasks over the pairs with sales, as a pair that never sold is missing
+    data.  The work grows with sales rows and SKUs x weeks, not with the grid.
     """
-    parts = parts or _classifier_parts(current, skus, outlets, stock, special_weeks,
-                                       medical_categories)
     lab = parts["label"]
     kept = ~lab.isin(MISSING, UNCERTAIN)
     usable = lab != MISSING
@@ -332,8 +349,9 @@ def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories
         F.sum(F.when(kept, F.col("returns")).otherwise(0)).cast("long").alias("kept_returns"),
         F.max(F.when(kept, F.col("promotional_flag"))).cast("int").alias("_promo"),
         F.bool_or(usable).alias("_ou"),
-        F.sum(F.when(usable, F.col("units_sold")).otherwise(0)).cast("long").alias("usable_units"))
-    masks = _unobserved_masks(parts["pairs"], parts["row"], parts["cats"])
+        F.sum(F.when(usable, F.col("units_sold")).otherwise(0)).cast("long").alias("usable_units"),
+        F.count_if(_has_bit("active_bits")).alias("_reporting"))
+    masks = _unobserved_masks(parts["pairs"].where(~F.col("is_low")), parts["row"], parts["cats"])
     per_sku = (masks.select("sku_id", F.posexplode(F.arrays_zip("kept_words", "usable_words"))
                             .alias("w", "b"))
                .groupBy("sku_id", "w")
@@ -347,9 +365,17 @@ def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories
              .crossJoin(F.broadcast(row))
              .select("sku_id", F.element_at("weeks", F.col("idx") + 1).alias("week_start_date"),
                      F.expr("(shiftright(k, p) & 1) = 1").alias("_uk"), F.lit(True).alias("_uu")))
-    j = obs.join(unobs, ["sku_id", "week_start_date"], "full_outer")
-    has_kept = F.coalesce(F.col("_ok"), F.lit(False)) | F.coalesce(F.col("_uk"), F.lit(False))
-    has_usable = F.coalesce(F.col("_ou"), F.lit(False)) | F.coalesce(F.col("_uu"), F.lit(False))
+    # One row per week.
+    active = (parts["outlets"].crossJoin(F.broadcast(row))
+              .select("active_bits", F.posexplode("weeks").alias("idx", "week_start_date"))
+              .where(_has_bit("active_bits"))
+              .groupBy("week_start_date").agg(F.count(F.lit(1)).alias("_active")))
+    low = parts["skus"].where("is_low").select("sku_id").crossJoin(F.broadcast(active))
+    j = (obs.join(unobs, ["sku_id", "week_start_date"], "full_outer")
+         .join(low, ["sku_id", "week_start_date"], "full_outer"))
+    gap = F.coalesce(F.col("_active") > F.coalesce("_reporting", F.lit(0)), F.lit(False))
+    has_kept = F.coalesce(F.col("_ok"), F.lit(False)) | F.coalesce(F.col("_uk"), F.lit(False)) | gap
+    has_usable = F.coalesce(F.col("_ou"), F.lit(False)) | F.coalesce(F.col("_uu"), F.lit(False)) | gap
     return j.select(
         "sku_id", "week_start_date", has_kept.alias("has_kept"),
         F.coalesce("kept_units", F.lit(0).cast("long")).alias("kept_units"),
@@ -359,16 +385,31 @@ def fast_rollup(current, skus, outlets, stock, special_weeks, medical_categories
         F.coalesce("usable_units", F.lit(0).cast("long")).alias("usable_units"))
 
 
-def fast_kept_pairs(current, skus, outlets, stock, special_weeks,
-                    medical_categories=None, parts: dict | None = None) -> DataFrame:
-    """``kept_pairs`` of the classified grid without generating it."""
-    parts = parts or _classifier_parts(current, skus, outlets, stock, special_weeks,
-                                       medical_categories)
+def _outlet_counts(sign: int = 1) -> list:
+    """Number of outlets and of kirana outlets among the rows of a group."""
+    return [(sign * F.count(F.lit(1))).alias("outlets"),
+            (sign * F.count_if(F.col("channel") == "kirana")).alias("kirana_outlets")]
+
+
+def fast_kept_outlets(parts: dict) -> DataFrame:
+    """``kept_outlets`` of the classified grid without generating it.
+
+    A SKU low on stock also keeps every active outlet that never sold it:
+    all active outlets less those among its pairs with sales.
+    """
     lab = parts["label"]
-    obs = (parts["observed"].where(~lab.isin(MISSING, UNCERTAIN)).select("sku_id", "outlet_id"))
+    pair = ["sku_id", "outlet_id", "channel"]
+    obs = parts["observed"].where(~lab.isin(MISSING, UNCERTAIN)).select(*pair)
     masks = _unobserved_masks(parts["pairs"], parts["row"], parts["cats"])
-    unobs = masks.where(F.exists("kept_words", lambda x: x != 0)).select("sku_id", "outlet_id")
-    return obs.unionByName(unobs).distinct()
+    unobs = masks.where(F.exists("kept_words", lambda x: x != 0)).select(*pair)
+    kept = obs.unionByName(unobs).distinct().groupBy("sku_id").agg(*_outlet_counts())
+    is_active = F.col("active_bits").isNotNull()
+    active = parts["outlets"].where(is_active).agg(*_outlet_counts())
+    low = parts["skus"].where("is_low").select("sku_id").crossJoin(F.broadcast(active))
+    seen = parts["pairs"].where(F.col("is_low") & is_active).groupBy("sku_id").agg(*_outlet_counts(-1))
+    return (kept.unionByName(low).unionByName(seen).groupBy("sku_id")
+            .agg(F.sum("outlets").alias("outlets"), F.sum("kirana_outlets").alias("kirana_outlets"))
+            .where("outlets > 0"))
 
 
 def rollup_by_sku_week(classified: DataFrame) -> DataFrame:
@@ -393,10 +434,14 @@ ROLLUP_COLUMNS = ["sku_id", "week_start_date", "has_kept", "kept_units", "kept_r
                   "kept_promo", "has_usable", "usable_units"]
 
 
-def kept_pairs(classified: DataFrame) -> DataFrame:
-    """Distinct (SKU, outlet) pairs with a row usable for forecasting."""
+def kept_outlets(classified: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Per SKU, how many outlets and how many kirana outlets have a row usable
+    for forecasting."""
+    channels = outlets.groupBy("outlet_id").agg(F.min("channel").alias("channel"))
     return (classified.where(~F.col("row_classification").isin(MISSING, UNCERTAIN))
-            .select("sku_id", "outlet_id").distinct())
+            .select("sku_id", "outlet_id").distinct()
+            .join(channels, "outlet_id", "left")
+            .groupBy("sku_id").agg(*_outlet_counts()))
 
 
 def classification_report(classified: DataFrame, low_stock: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ class Datasets:
         """Use an already written classified grid for the later steps."""
         self.__dict__["classified"] = df
         self.__dict__.pop("rollup", None)
-        self.__dict__.pop("kept_pairs", None)
+        self.__dict__.pop("kept_outlets", None)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -133,17 +133,13 @@ class Datasets:
         steps read, so the full grid is generated once and never stored."""
         if "classified" in self.__dict__:
             return self.keep(grid.rollup_by_sku_week(self.classified))
-        return self.keep(grid.fast_rollup(self.current_sales, self.t.sku_master, self.outlets,
-                                          self.t.stock_snapshot, self.special_weeks,
-                                          parts=self.grid_parts))
+        return self.keep(grid.fast_rollup(self.grid_parts))
 
     @cached_property
-    def kept_pairs(self) -> DataFrame:
+    def kept_outlets(self) -> DataFrame:
         if "classified" in self.__dict__:
-            return self.keep(grid.kept_pairs(self.classified))
-        return self.keep(grid.fast_kept_pairs(self.current_sales, self.t.sku_master, self.outlets,
-                                              self.t.stock_snapshot, self.special_weeks,
-                                              parts=self.grid_parts))
+            return self.keep(grid.kept_outlets(self.classified, self.outlets))
+        return self.keep(grid.fast_kept_outlets(self.grid_parts))
 
     @cached_property
     def grid_parts(self) -> dict:
