@@ -330,6 +330,14 @@ def _unobserved_masks(pairs: DataFrame, row: DataFrame, cats) -> DataFrame:
                     mask("_uc").alias("usable_words"))
 
 
+def _active_outlets(parts: dict) -> DataFrame:
+    """Per week, how many outlets were active: at most one row per week."""
+    return (parts["outlets"].crossJoin(F.broadcast(parts["row"].select("weeks")))
+            .select("active_bits", F.posexplode("weeks").alias("idx", "week_start_date"))
+            .where(_has_bit("active_bits"))
+            .groupBy("week_start_date").agg(F.count(F.lit(1)).alias("_active")))
+
+
 def fast_rollup(parts: dict) -> DataFrame:
     """``rollup_by_sku_week`` of the classified grid without generating it.
 
@@ -365,12 +373,7 @@ def fast_rollup(parts: dict) -> DataFrame:
              .crossJoin(F.broadcast(row))
              .select("sku_id", F.element_at("weeks", F.col("idx") + 1).alias("week_start_date"),
                      F.expr("(shiftright(k, p) & 1) = 1").alias("_uk"), F.lit(True).alias("_uu")))
-    # One row per week.
-    active = (parts["outlets"].crossJoin(F.broadcast(row))
-              .select("active_bits", F.posexplode("weeks").alias("idx", "week_start_date"))
-              .where(_has_bit("active_bits"))
-              .groupBy("week_start_date").agg(F.count(F.lit(1)).alias("_active")))
-    low = parts["skus"].where("is_low").select("sku_id").crossJoin(F.broadcast(active))
+    low = parts["skus"].where("is_low").select("sku_id").crossJoin(F.broadcast(_active_outlets(parts)))
     j = (obs.join(unobs, ["sku_id", "week_start_date"], "full_outer")
          .join(low, ["sku_id", "week_start_date"], "full_outer"))
     gap = F.coalesce(F.col("_active") > F.coalesce("_reporting", F.lit(0)), F.lit(False))
@@ -444,17 +447,44 @@ def kept_outlets(classified: DataFrame, outlets: DataFrame) -> DataFrame:
             .groupBy("sku_id").agg(*_outlet_counts()))
 
 
-def classification_report(classified: DataFrame, low_stock: DataFrame) -> DataFrame:
-    """One-row summary of the classified grid."""
-    lab = F.col("row_classification")
-    agg = classified.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if("was_observed").alias("observed_rows"),
-        F.count_if(~F.col("was_observed")).alias("reconstructed_rows"),
-        *[F.count_if(lab == name).alias(name) for name in LABELS],
-        F.count_distinct("sku_id").alias("sku_count"),
-        F.count_distinct("outlet_id").alias("outlet_count"),
-        F.count_distinct("week_start_date").alias("week_count"),
+def label_counts(parts: dict) -> DataFrame:
+    """Per week of the grid: rows per label, observed rows, and the numbers
+    of SKUs and outlets.
+
+    Only the cells of pairs with sales are labelled.  A pair that never sold
+    is a stockout gap when its SKU is low on stock and its outlet was active,
+    else missing data; both are counted from week totals.
+    """
+    columns = ["week_start_date", "was_observed", (F.col("is_low") & _has_bit("active_bits")).alias("low"),
+               parts["label"].alias("label")]
+    cells = parts["observed"].select(*columns).unionByName(parts["empty"].select(*columns))
+    counts = cells.groupBy("week_start_date").agg(
+        F.count(F.lit(1)).alias("_cells"), F.count_if("was_observed").alias("observed_rows"),
+        F.count_if("low").alias("_low_cells"),
+        *[F.count_if(F.col("label") == name).alias(name) for name in LABELS])
+    skus = parts["skus"].agg(F.count(F.lit(1)).alias("sku_count"), F.count_if("is_low").alias("_low_skus"))
+    outlets = parts["outlets"].agg(F.count(F.lit(1)).alias("outlet_count"))
+    gaps = F.col("_low_skus") * F.coalesce("_active", F.lit(0)) - F.col("_low_cells")
+    return (counts.join(F.broadcast(_active_outlets(parts)), "week_start_date", "left")
+            .crossJoin(F.broadcast(skus)).crossJoin(F.broadcast(outlets))
+            .withColumn("_gaps", gaps)
+            .withColumn(STOCKOUT, F.col(STOCKOUT) + F.col("_gaps"))
+            .withColumn(MISSING, F.col(MISSING) + F.col("sku_count") * F.col("outlet_count")
+                        - F.col("_cells") - F.col("_gaps"))
+            .select("week_start_date", "observed_rows", *LABELS, "sku_count", "outlet_count"))
+
+
+def classification_report(counts: DataFrame, low_stock: DataFrame) -> DataFrame:
+    """One-row summary of the classified grid, from its ``label_counts``."""
+    cells = F.col("sku_count") * F.col("outlet_count")
+    agg = counts.agg(
+        F.coalesce(F.sum(cells), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum("observed_rows"), F.lit(0)).alias("observed_rows"),
+        F.coalesce(F.sum(cells - F.col("observed_rows")), F.lit(0)).alias("reconstructed_rows"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in LABELS],
+        F.coalesce(F.max("sku_count"), F.lit(0)).alias("sku_count"),
+        F.coalesce(F.max("outlet_count"), F.lit(0)).alias("outlet_count"),
+        F.count("week_start_date").alias("week_count"),
         F.min("week_start_date").alias("first_week"),
         F.max("week_start_date").alias("last_week"))
     low = low_stock.agg(F.count(F.lit(1)).alias("low_stock_skus"))
@@ -463,15 +493,16 @@ def classification_report(classified: DataFrame, low_stock: DataFrame) -> DataFr
         "sku_count", "outlet_count", "week_count", "first_week", "last_week", "low_stock_skus")
 
 
-def data_quality_summary(classified: DataFrame) -> DataFrame:
-    """Share of usable grid rows and the mix of rejection causes."""
-    lab = F.col("row_classification")
-    counts = classified.agg(
-        F.count_if(lab.isin(OBSERVED, TRUE_ZERO)).alias("accepted"),
-        F.count_if(lab.isin(STOCKOUT, UNCERTAIN)).alias("rejected"),
-        F.count_if(lab == MISSING).alias("missing"),
-        F.count_if(lab == STOCKOUT).alias("_gap"),
-        F.count_if(lab == UNCERTAIN).alias("_unc"))
+def data_quality_summary(counts: DataFrame) -> DataFrame:
+    """Share of usable grid rows and the mix of rejection causes, from the
+    grid's ``label_counts``."""
+    def total_of(*labels):
+        return F.coalesce(F.sum(sum((F.col(x) for x in labels[1:]), F.col(labels[0]))), F.lit(0))
+
+    counts = counts.agg(
+        total_of(OBSERVED, TRUE_ZERO).alias("accepted"),
+        total_of(STOCKOUT, UNCERTAIN).alias("rejected"), total_of(MISSING).alias("missing"),
+        total_of(STOCKOUT).alias("_gap"), total_of(UNCERTAIN).alias("_unc"))
     total = F.col("accepted") + F.col("rejected")
     return counts.select(
         "accepted", "rejected", "missing",
@@ -480,15 +511,13 @@ def data_quality_summary(classified: DataFrame) -> DataFrame:
         F.when(F.col("rejected") > 0, F.col("_unc") * 100.0 / F.col("rejected")).alias("uncertain_pct"))
 
 
-def weekly_quality_drift(classified: DataFrame, weeks: int = 8, drop_pct: float = 15.0) -> DataFrame:
+def weekly_quality_drift(counts: DataFrame, weeks: int = 8, drop_pct: float = 15.0) -> DataFrame:
     """Accepted and rejected rows over the last ``weeks`` weeks, with a drift
     flag when the latest week falls ``drop_pct`` below the previous rolling
-    mean.  Works on per-week counts (one row per week), never on the grid."""
-    from pyspark.sql import Window
-    lab = F.col("row_classification")
-    per_week = classified.groupBy("week_start_date").agg(
-        F.count_if(lab.isin(OBSERVED, TRUE_ZERO)).alias("accepted"),
-        F.count_if(lab.isin(STOCKOUT, UNCERTAIN)).alias("rejected"))
+    mean.  Works on the grid's ``label_counts`` (one row per week)."""
+    per_week = counts.select("week_start_date",
+                             (F.col(OBSERVED) + F.col(TRUE_ZERO)).alias("accepted"),
+                             (F.col(STOCKOUT) + F.col(UNCERTAIN)).alias("rejected"))
     # Per-week rows are bounded by the calendar span, so a global window is small.
     desc = Window.orderBy(F.col("week_start_date").desc())
     last = per_week.withColumn("_rn", F.row_number().over(desc)).where(F.col("_rn") <= weeks)

@@ -141,6 +141,12 @@ class Datasets:
             return self.keep(grid.kept_outlets(self.classified, self.outlets))
         return self.keep(grid.fast_kept_outlets(self.grid_parts))
 
+    @cached_property
+    def label_counts(self) -> DataFrame:
+        """Rows per label and week of the grid, read several times by the
+        quality reports."""
+        return self.keep(grid.label_counts(self.grid_parts))
+
     @cached_property
     def grid_parts(self) -> dict:
         return grid.classifier_parts(self.current_sales, self.t.sku_master, self.outlets,

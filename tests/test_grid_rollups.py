@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from shelfwise.operators import grid
@@ -19,3 +20,9 @@ def test_rollups_equal_those_of_the_full_grid(spark, data_dir, folder):
                          .select(*direct.rollup.columns).where(used))
     assertDataFrameEqual(direct.kept_outlets.select("sku_id", "outlets", "kirana_outlets"),
                          grid.kept_outlets(cells, data.outlets))
+    label = F.col("row_classification")
+    assertDataFrameEqual(
+        direct.label_counts.select("week_start_date", "observed_rows", *grid.LABELS),
+        cells.groupBy("week_start_date").agg(
+            F.count_if("was_observed").alias("observed_rows"),
+            *[F.count_if(label == name).alias(name) for name in grid.LABELS]))
