@@ -93,6 +93,13 @@ def po_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchasing.po_status_merge(Datasets(spark, tables_dir).t.po_lines)
 
 
+def po_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status rows that approve and receive requests add to the order-line
+    log, ready to append to it."""
+    t = Datasets(spark, tables_dir).t
+    return purchasing.po_status_events(t.po_lines, t.po_events)
+
+
 def po_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase orders rebuilt from their current lines."""
     return purchasing.po_rollup(po_status_merge(spark, tables_dir))

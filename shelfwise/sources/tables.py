@@ -62,6 +62,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("supplier_gstin", S), ("cgst_rate", T.DecimalType(5, 2)),
         ("sgst_rate", T.DecimalType(5, 2)), ("igst_rate", T.DecimalType(5, 2)),
         ("po_status", S), ("updated_at", TS)),
+    "po_events": _schema(
+        ("event_id", L), ("store_id", S), ("po_number", S), ("action", S), ("event_at", TS),
+        ("user_name", S), ("sku_id", S), ("qty", I), ("cost_price", T.DecimalType(12, 2)),
+        ("vendor", S)),
     "scans": _schema(
         ("scan_id", L), ("sku_code", S), ("product_name", S), ("qty_received", I),
         ("batch_expiry", D), ("scanned_at", TS), ("received_at", TS), ("store_id", S),

@@ -10,8 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["sku_master", "outlet_master", "sales_history", "upload_rows", "stock_snapshot",
-          "calendar_events", "promotions", "batch_receipts", "lead_time_log", "po_lines", "scans",
-          "forecast_runs", "documents", "benchmark"]
+          "calendar_events", "promotions", "batch_receipts", "lead_time_log", "po_lines", "po_events",
+          "scans", "forecast_runs", "documents", "benchmark"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

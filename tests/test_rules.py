@@ -252,10 +252,19 @@ def test_order_events_move_every_line_and_last_event_wins(spark):
         "cgst_rate decimal(5,2), sgst_rate decimal(5,2), igst_rate decimal(5,2), po_status string, "
         "updated_at timestamp")
     events = spark.createDataFrame(
-        [("PO-1", "approved", t0 + dt.timedelta(days=1)), ("PO-1", "received", t0 + dt.timedelta(days=3))],
-        "po_number string, po_status string, updated_at timestamp")
-    merged = purchasing.po_status_merge(purchasing.apply_po_events(lines, events)).collect()
+        [("ST", "PO-1", "approve", t0 + dt.timedelta(days=1)),
+         ("ST", "PO-1", "receive", t0 + dt.timedelta(days=3)),
+         ("ST", "PO-1", "receive", t0 + dt.timedelta(days=3)),
+         ("ST", "PO-1", "cancel", t0 + dt.timedelta(days=4)),
+         ("OTHER", "PO-1", "approve", t0 + dt.timedelta(days=5))],
+        "store_id string, po_number string, action string, event_at timestamp")
+    new = purchasing.po_status_events(lines, events)
+    assert new.count() == 4
+    log = lines.unionByName(new)
+    assert purchasing.po_status_events(log, events).count() == 0
+    merged = purchasing.po_status_merge(log).collect()
     assert sorted((r.sku_id, r.po_status) for r in merged) == [("A", "received"), ("B", "received")]
+    assert [r.store_id for r in purchasing.requests_without_order(lines, events).collect()] == ["OTHER"]
 
 
 def test_datasets_accept_a_maintained_current_table(spark, sf0001):
