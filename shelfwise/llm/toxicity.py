@@ -1,12 +1,11 @@
 """Toxicity of a document from its nearest labelled examples.
 
-Training picks the words that occur in toxic examples far more often than
-chance allows, and indexes the examples by TF-IDF over those words.  The index
-is inverted and cut into blocks of examples; each word knows its largest
-weight in every block.  A query visits blocks by their largest possible cosine
-and stops when no other block can hold a nearer example, so its neighbours are
-exact.  They vote by similarity, and the vote is calibrated on the examples
-themselves, each left out in turn.
+The examples are indexed by TF-IDF over all their words; a word counts more the
+more its share of toxic examples differs from what chance allows.  A query is
+compared with every example, so its neighbours are exact: the most frequent
+words of many queries at once by a matrix product, the others by an inverted
+index.  The neighbours vote by similarity, and the vote is calibrated on the
+examples themselves, each left out in turn.
 """
 
 from __future__ import annotations
@@ -14,58 +13,72 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textual import bounded_sample, field, list_array, map_texts, stored, word_hashes
+from shelfwise.llm.textual import bounded_sample, field, list_array, map_texts, word_hashes
 
 # Labelled documents in the index at most.
 EXAMPLES = 12_000
-BLOCK = 64
 NEIGHBOURS = 15
-# Standard deviations by which a word's toxic examples must exceed chance.
-SURPRISE = 8.0
-LEAST_EXAMPLES = 5
+# Weight of a word that is as frequent in toxic examples as in others, where
+# each standard deviation from chance adds 1.
+PLAIN = 0.1
+# The most frequent words, compared by a matrix product, and queries at a time.
+DENSE, QUERIES = 512, 64
 # Words count by their first bytes, so that endings do not matter.
 STEM = 8
 
 
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Inverted index over labelled examples, in blocks."""
+    """Labelled examples by their words."""
     words: np.ndarray        # sorted hashes
-    idf: np.ndarray
-    start: np.ndarray        # words x (blocks + 1): where a block's postings begin
+    idf: np.ndarray          # with each word's weight for toxicity
+    start: np.ndarray        # words x 2: where a word's postings begin and end
     example: np.ndarray      # postings: example and its weight
     weight: np.ndarray
-    block_max: np.ndarray    # words x blocks
+    row: np.ndarray          # row of each word in dense, -1 for rarer words
+    dense: np.ndarray        # most frequent words x examples: weights
     ids: np.ndarray
     labels: np.ndarray
-    no_match: float          # share of toxic examples among those without any word
+    no_match: float          # share of toxic examples
     votes: np.ndarray        # calibration: raw vote to share of toxic examples
     shares: np.ndarray
 
-    def nearest(self, word: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, by descending cosine."""
-        bound = weight @ self.block_max[word]
-        found = np.zeros(0, np.int64)
-        cosine = np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(cosine) == NEIGHBOURS and bound[block] < cosine[-1]):
-                break
-            scores = np.zeros(BLOCK)
-            for w, x in zip(word, weight, strict=True):
-                a, b = self.start[w, block], self.start[w, block + 1]
-                scores[self.example[a:b] - block * BLOCK] += x * self.weight[a:b]
-            if skip // BLOCK == block:
-                scores[skip % BLOCK] = 0
-            hit = np.flatnonzero(scores)
-            found = np.concatenate([found, hit + block * BLOCK])
-            cosine = np.concatenate([cosine, scores[hit]])
-            order = np.lexsort((found, -cosine))[:NEIGHBOURS]
-            found, cosine = found[order], cosine[order]
-        return found, cosine
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]],
+               skip: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The nearest examples of each query and their cosines, by descending
+        cosine.  With ``skip``, the queries are the examples from that one on,
+        and none finds itself."""
+        found = []
+        for low in range(0, len(queries), QUERIES):
+            part = queries[low:low + QUERIES]
+            asked = np.zeros((len(part), len(self.dense)), np.float32)
+            for i, (word, weight) in enumerate(part):
+                row = self.row[word]
+                asked[i, row[row >= 0]] = weight[row >= 0]
+            for i, cosine in enumerate(asked @ self.dense):
+                word, weight = (x[self.row[part[i][0]] < 0] for x in part[i])
+                cosine = cosine + self._rarer(word, weight)
+                if skip is not None:
+                    cosine[skip + low + i] = 0
+                hit = np.flatnonzero(cosine > 0)
+                if len(hit) > NEIGHBOURS:
+                    hit = np.flatnonzero(cosine >= max(np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS], 1e-12))
+                order = np.lexsort((hit, -cosine[hit]))[:NEIGHBOURS]
+                found.append((hit[order], cosine[hit[order]]))
+        return found
+
+    def _rarer(self, word: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What words outside ``dense`` add to every example's cosine."""
+        start, size = self.start[word, 0], self.start[word, 1] - self.start[word, 0]
+        at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.example[at], self.weight[at] * np.repeat(weight, size), len(self.ids))
+
+    def nearest(self, word: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of one query."""
+        return self.search([(word, weight)])[0]
 
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
         return float((cosine * self.labels[found]).sum() / cosine.sum()) if len(found) else -1.0
@@ -74,49 +87,49 @@ class ExampleIndex:
         """Known words of a text and their normalised weights."""
         if not len(self.words) or not len(hashes):
             return np.zeros(0, np.int64), np.zeros(0)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        word, times = np.unique(at[self.words[at] == hashes], return_counts=True)
+        hashes, times = np.unique(hashes, return_counts=True)
+        word = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        known = self.words[word] == hashes
+        word, times = word[known], times[known]
         weight = (1 + np.log(times)) * self.idf[word]
         return word, weight / max(np.sqrt((weight**2).sum()), 1e-12)
 
 
-def build_index(words: pd.DataFrame, found: pd.DataFrame, n: int, n_toxic: float) -> ExampleIndex:
-    """Index the examples in ``found`` (``id, label, word, times``).
+def build_index(ids: np.ndarray, labels: np.ndarray, size: np.ndarray, hashes: np.ndarray,
+                times: np.ndarray) -> ExampleIndex:
+    """Index examples by their distinct words.
 
-    ``words`` has each telling word's hash and its number of examples
-    (``seen``); ``n`` examples in all, of which ``n_toxic`` are toxic.
+    ``size`` has each example's number of distinct words; ``hashes`` and
+    ``times`` hold the words of one example after the other.
     """
-    words = words.assign(word=words["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-    idf = np.log(1 + n / words["seen"].to_numpy(float))
-    words = words["word"].to_numpy()
-    word = np.searchsorted(words, found["word"].to_numpy(np.int64).view(np.uint64))
-    ids, first, owner = np.unique(found["id"].to_numpy(), return_index=True, return_inverse=True)
-    labels = found["label"].to_numpy(float)[first]
-
-    # Examples are ordered by their first word, so that blocks hold similar ones.
-    weight = (1 + np.log(found["times"].to_numpy(float))) * idf[word]
-    norm = np.sqrt(np.bincount(owner, weight**2, minlength=len(ids)))
-    lead = np.full(len(ids), len(words))
-    np.minimum.at(lead, owner, word)
-    held = np.argsort(lead, kind="stable")
-    place = np.zeros(len(ids), np.int64)
-    place[held] = np.arange(len(held))
-    weight, example = weight / norm[owner], place[owner]
-    order = np.lexsort((example, word))
-    word, example, weight = word[order], example[order], weight[order]
-    blocks = -(-len(held) // BLOCK)
-    start = np.searchsorted(word * (blocks + 1.0) + example // BLOCK,
-                            np.arange(len(words))[:, None] * (blocks + 1.0) + np.arange(blocks + 1))
-    block_max = np.zeros((len(words), blocks))
-    np.maximum.at(block_max, (word, example // BLOCK), weight)
-    others, base = n - len(ids), n_toxic / max(n, 1)
-    index = ExampleIndex(words, idf, start, example, weight, block_max, ids[held], labels[held],
-                         float((n_toxic - labels.sum() + base) / (others + 1)), np.zeros(0), np.zeros(0))
-
-    mine = np.split(np.argsort(example, kind="stable"),
-                    np.cumsum(np.bincount(example, minlength=len(held)))[:-1]) if len(held) else []
-    raw = np.array([index.vote(*index.nearest(word[m], weight[m], skip=i)) for i, m in enumerate(mine)])
-    return _calibrated(index, raw)
+    n, base = len(ids), float(labels.mean()) if len(ids) else 0.0
+    words, word = np.unique(hashes, return_inverse=True)
+    owner = np.repeat(np.arange(n), size)
+    seen = np.bincount(word, minlength=len(words))
+    toxic = np.bincount(word, labels[owner], len(words))
+    surprise = np.abs(toxic - seen * base) / np.sqrt(seen * base * (1 - base) + 1)
+    idf = np.log(1 + n / np.maximum(seen, 1)) * (PLAIN + surprise)
+    weight = (1 + np.log(times)) * idf[word]
+    weight /= np.sqrt(np.bincount(owner, weight**2, n))[owner]
+
+    order = np.argsort(word, kind="stable")
+    stop = np.cumsum(seen)
+    top = np.argsort(-seen, kind="stable")[:DENSE]
+    row = np.full(len(words), -1)
+    row[top] = np.arange(len(top))
+    dense = np.zeros((len(top), n), np.float32)
+    held = row[word] >= 0
+    dense[row[word[held]], owner[held]] = weight[held]
+    index = ExampleIndex(words, idf, np.stack([stop - seen, stop], axis=1), owner[order].astype(np.int32),
+                         weight[order].astype(np.float32), row, dense, ids, labels, base,
+                         np.zeros(0), np.zeros(0))
+    ends = np.cumsum(size)
+    raw = []
+    for low in range(0, n, QUERIES):
+        own = [(word[b - k:b], weight[b - k:b]) for b, k in zip(ends[low:low + QUERIES],
+                                                               size[low:low + QUERIES], strict=True)]
+        raw += [index.vote(*found) for found in index.search(own, skip=low)]
+    return _calibrated(index, np.array(raw))
 
 
 def _calibrated(index: ExampleIndex, raw: np.ndarray) -> ExampleIndex:
@@ -132,10 +145,8 @@ def _calibrated(index: ExampleIndex, raw: np.ndarray) -> ExampleIndex:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic") -> ExampleIndex:
-    """Index about ``EXAMPLES`` labelled documents at most.
+    """Index about ``EXAMPLES`` labelled documents at most, by all their words.
 
-    Spark counts their words; only telling words and where they occur reach
-    the driver.
     Labels other than 0 and 1 are ignored; an id with several labels is toxic
     if one of them says so.
     """
@@ -143,24 +154,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     # The sample has a bounded number of rows, so it may be broadcast.
     chosen = F.broadcast(known.join(bounded_sample(known, id_col, EXAMPLES), id_col))
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col)
-    hashed = stored(map_texts(texts, _hashed, [field("hashes", "array<long>")], keep=[id_col, "label"])
-                    .withColumnRenamed(id_col, "id").dropDuplicates(["id"]), "examples")
-    n, n_toxic = hashed.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    base = n_toxic / max(n, 1)
-    chance = F.col("seen") * F.lit(base)
-    surprise = (F.col("toxic") - chance) / F.sqrt(F.greatest(chance * (1 - base), F.lit(1e-9)))
-    words = stored(hashed.select("label", F.explode(F.array_distinct("hashes")).alias("word"))
-                   .groupBy("word").agg(F.count(F.lit(1)).alias("seen"), F.sum("label").alias("toxic"))
-                   .where((F.col("seen") >= LEAST_EXAMPLES) & (surprise >= SURPRISE))
-                   .select("word", "seen"), "words")
-    found = (hashed.select("id", "label", F.explode("hashes").alias("word")).join(words, "word")
-             .groupBy("id", "label", "word").agg(F.count(F.lit(1)).alias("times")))
-    return build_index(words.toPandas(), found.toPandas(), n, float(n_toxic))
-
-
-def _hashed(texts: list) -> list:
+    counted = map_texts(texts, _counted, [field("hashes", "array<long>"), field("times", "array<int>")],
+                        keep=[id_col, "label"])
+    found = counted.withColumnRenamed(id_col, "id").dropDuplicates(["id"]).toArrow().sort_by("id")
+    hashes, times = (found[c].combine_chunks() for c in ("hashes", "times"))
+    return build_index(found["id"].to_numpy(), found["label"].to_numpy().astype(float),
+                       hashes.value_lengths().to_numpy(), hashes.flatten().to_numpy().view(np.uint64),
+                       times.flatten().to_numpy())
+
+
+def _counted(texts: list) -> list:
+    """Each text's distinct words, and how often they occur."""
     hashes, at = word_hashes(texts, bare=True, stem=STEM)
-    return [list_array([hashes[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])]
+    counts = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(at[:-1], at[1:], strict=True)]
+    return [list_array([words for words, _ in counts]), list_array([n for _, n in counts], np.int32)]
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, *, text_col: str = "text",
@@ -168,15 +175,16 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, *, text_col: str = "tex
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5) and ``evidence``.
 
     ``evidence`` lists the nearest examples with their cosine and label.  A
-    text without any telling word, a null text included, gets the share of
-    toxic examples among those without one.
+    text without any word of the examples, a null text included, gets the share
+    of toxic examples.
     """
     def score(texts):
         hashes, at = word_hashes(texts, bare=True, stem=STEM)
         scores, evidence = np.full(len(texts), index.no_match), [[] for _ in texts]
-        known = np.isin(hashes, index.words)
-        for i in np.flatnonzero(np.add.reduceat(np.r_[known, False], at[:-1]) * (np.diff(at) > 0)):
-            found, cosine = index.nearest(*index.query(hashes[at[i]:at[i + 1]]))
+        queries = [index.query(hashes[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+        for i, (found, cosine) in enumerate(index.search(queries)):
+            if not len(found):
+                continue
             scores[i] = np.interp(index.vote(found, cosine), index.votes, index.shares)
             evidence[i] = [{"example": int(index.ids[k]), "cosine": float(c), "label": int(index.labels[k])}
                            for k, c in zip(found, cosine, strict=True)]

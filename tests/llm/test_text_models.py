@@ -112,6 +112,17 @@ def test_toxicity_and_exact_neighbours(spark):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(empty, labels)).count() == 246
 
 
+def test_rare_toxic_words_find_their_examples(spark):
+    # "vile0" to "vile9" are the made-up insults of this test, each in few examples.
+    texts = [speak("aa", 30, i) + (f" vile{i // 4 % 10}" if i % 4 == 0 else "") for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    index = toxicity.fit_toxicity(table(spark, texts), labels)
+    assert len(index.ids) == 200
+    rows = {r.doc_id: r for r in toxicity.score_toxicity(table(spark, texts), index).collect()}
+    assert all(len(rows[i].evidence) == toxicity.NEIGHBOURS for i in range(240))
+    assert [rows[i].predicted for i in range(200, 240)] == [int(i % 4 == 0) for i in range(200, 240)]
+
+
 def test_predictable_texts_score_higher(spark):
     phrase = "one two three four five six seven eight "
     rng = random.Random(1)
