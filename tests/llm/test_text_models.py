@@ -135,3 +135,16 @@ def test_predictable_texts_score_higher(spark):
     assert rows[0].log_likelihood == pytest.approx(rows[0].score * 3200)
     empty = docs.limit(0)
     assert pseudo_likelihood.score_texts(empty, pseudo_likelihood.fit_model(empty)).count() == 0
+
+
+@pytest.mark.parametrize("listed", [0, 200_000])
+def test_rarer_words_are_less_probable_within_their_class(spark, monkeypatch, listed):
+    monkeypatch.setattr(pseudo_likelihood, "LISTED", listed)
+    usual = [f"w{i}" for i in range(400)]
+    corpus = table(spark, [" ".join(usual[:200] * 20 + usual[200:] * 5)] * 4)
+    model = pseudo_likelihood.fit_model(corpus)
+    # "zq0" and so on are made-up garbled words, which the corpus lacks.
+    texts = [" ".join(usual[200:]), " ".join(f"zq{i}" for i in range(200)), None]
+    rows = {r.doc_id: r for r in pseudo_likelihood.score_texts(table(spark, texts), model).collect()}
+    assert rows[0].score > rows[1].score + 2
+    assert (rows[2].n_words, rows[2].log_likelihood, rows[2].score) == (0, 0, None)
