@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (byte_bpe, decontamination, jaccard_join, language_mixture,
-                           pseudo_likelihood, quality_rules, toxicity, url_filter, weak_quality)
+from shelfwise.llm import (byte_bpe, decontamination, jaccard_join, language_mixture, nearest_vectors,
+                           pseudo_likelihood, quality_rules, token_alignment, toxicity, url_filter,
+                           weak_quality)
 from shelfwise.llm.textual import in_fold
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# Every how many-th stored vector is searched for.
+SEARCHED = 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +88,21 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge_urls(read(spark, tables_dir, "pages"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth stored one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % SEARCHED == 0), k=20)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(
+        read(spark, tables_dir, "documents"), token_alignment.ByteLevelTokens(f"{folder}/{BYTE_LEVEL_FILE}"),
+        token_alignment.PieceTokens(f"{folder}/{PIECES_FILE}"), keep=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.weigh_links(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
