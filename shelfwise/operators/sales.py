@@ -38,6 +38,14 @@ def latest_sales_rows(sales: DataFrame) -> DataFrame:
                     F.col("best.loaded_at").alias("loaded_at")))
 
 
+def known_before(sales: DataFrame, moment) -> DataFrame:
+    """The loads that had arrived before ``moment`` (a date or time, UTC).
+
+    Leave later loads out before picking the latest rows: a restatement that came
+    afterwards would otherwise hide the figure that was known."""
+    return sales.where(F.col("loaded_at") < F.lit(moment).cast("timestamp"))
+
+
 def units(c: str = "units_sold"):
     """Units with null read as 0."""
     return F.coalesce(F.col(c), F.lit(0))

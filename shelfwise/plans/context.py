@@ -25,6 +25,9 @@ DEFAULT_AS_OF = dt.date(2024, 12, 30)
 # event a year earlier.
 DEFAULT_EVENT = "Festival of Lamps 2023"
 DEFAULT_PRIOR_EVENT = "Festival of Lamps 2022"
+# The next big event after the planning date, and the same a year earlier.
+NEXT_EVENT = "Spring Colours Day 2025"
+NEXT_PRIOR_EVENT = "Spring Colours Day 2024"
 
 
 class Datasets:
@@ -33,16 +36,19 @@ class Datasets:
     def __init__(self, spark: SparkSession, tables_dir: str, *,
                  as_of: dt.date = DEFAULT_AS_OF,
                  event: str = DEFAULT_EVENT, prior_event: str = DEFAULT_PRIOR_EVENT,
-                 materialize: bool = True, current_sales: DataFrame | None = None):
+                 materialize: bool = True, current_sales: DataFrame | None = None,
+                 known_before: dt.date | dt.datetime | None = None):
         """``current_sales`` may be a table already kept current (for example
         by the streaming upsert); otherwise it is derived from the sales
-        history, which re-reads the whole load log."""
+        history, which re-reads the whole load log.  ``known_before`` leaves out
+        loads that came later, to redo a decision with what was known then."""
         self.spark = spark
         self.materialize = materialize
         if current_sales is not None:
             self.__dict__["current_sales"] = current_sales
         self.tables_dir = tables_dir
         self.t = TableSet(spark, tables_dir)
+        self.known_before = known_before
         self.as_of = as_of
         self.event = event
         self.prior_event = prior_event
@@ -80,9 +86,16 @@ class Datasets:
         return masters.load_inventory(self.t.stock_snapshot, self.t.sku_master)
 
     # ---- sales and grid ------------------------------------------------
+    @cached_property
+    def sales_log(self) -> DataFrame:
+        """All loads of sales that count."""
+        if self.known_before is None:
+            return self.t.sales_history
+        return sales.known_before(self.t.sales_history, self.known_before)
+
     @cached_property
     def current_sales(self) -> DataFrame:
-        return self.keep(sales.latest_sales_rows(self.t.sales_history))
+        return self.keep(sales.latest_sales_rows(self.sales_log))
 
     def sales_since(self, days: int) -> DataFrame:
         """Current sales of the last ``days`` days before the latest week and
@@ -90,14 +103,14 @@ class Datasets:
         if "current_sales" in self.__dict__:
             rows, pick = self.current_sales, lambda df: df
         else:
-            rows, pick = self.t.sales_history, sales.latest_sales_rows
+            rows, pick = self.sales_log, sales.latest_sales_rows
         last = rows.agg(F.max("week_start_date")).scalar()
         return pick(rows.where(F.col("week_start_date") >= F.date_sub(last, days)))
 
     @cached_property
     def weeks(self) -> DataFrame:
         # The week is part of the key, so superseded loads have no others.
-        return self.keep(sales.sales_weeks(self.t.sales_history))
+        return self.keep(sales.sales_weeks(self.sales_log))
 
     @cached_property
     def festive_weeks(self) -> DataFrame:

@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob, sorted by path."""
+    p, fs = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isDirectory())
+
+
 def committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Committed attempt folders matching ``pattern`` (a glob ending in
     ``attempt=*``), sorted by path."""
