@@ -35,14 +35,17 @@ def forecast_per_week(forecast_runs: DataFrame) -> DataFrame:
 
 
 def accuracy_log(forecast_runs: DataFrame, current: DataFrame, skus: DataFrame,
-                 weeks: str = "all", existing_log: DataFrame | None = None) -> DataFrame:
+                 weeks: str = "all", existing_log: DataFrame | None = None,
+                 last_sales_week=None) -> DataFrame:
     """Forecast error per (known SKU, past forecast week).
 
     ``weeks="all"`` logs every forecast week not after the latest sales week;
     ``weeks="last"`` only the latest such week (the Monday job).  Pairs
-    already in ``existing_log`` are skipped, so a rerun adds nothing.
+    already in ``existing_log`` are skipped, so a rerun adds nothing.  Give
+    ``last_sales_week`` if ``current`` holds only some weeks.
     """
-    last_sales_week = current.agg(F.max("week_start_date")).scalar()
+    if last_sales_week is None:
+        last_sales_week = current.agg(F.max("week_start_date")).scalar()
     fc = (forecast_per_week(forecast_runs)
           .where(F.col("week_start_date") <= last_sales_week)
           .join(skus.select("sku_id"), "sku_id", "left_semi"))

@@ -26,22 +26,21 @@ def scan_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
                              scratch_path(spark, "scan-dedupe"))
 
 
-def _scan_batches(spark: SparkSession, tables_dir: str):
-    d = Datasets(spark, tables_dir)
-    return jobs.scans_to_batches(spark, _stream(spark, tables_dir, "scans"), d.skus,
-                                 scratch_path(spark, "scan-batches")), d
+def _scan_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return jobs.scans_to_batches(spark, _stream(spark, tables_dir, "scans"), Datasets(spark, tables_dir).skus,
+                                 scratch_path(spark, "scan-batches"))
 
 
 def scans_to_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch records of accepted scans (rejected scans are quarantined)."""
-    (batches, _), _ = _scan_batches(spark, tables_dir)
-    return batches
+    return _scan_batches(spark, tables_dir)[0]
 
 
 def running_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse stock with accepted scanned receipts added."""
-    (batches, _), d = _scan_batches(spark, tables_dir)
-    return jobs.running_inventory(d.t.stock_snapshot, batches)
+    d = Datasets(spark, tables_dir)
+    return jobs.live_stock(spark, _stream(spark, tables_dir, "scans"), d.skus, d.t.stock_snapshot,
+                           scratch_path(spark, "live-stock"))
 
 
 def sales_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def upload_stream_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scans rejected on receipt, each once, with the reason."""
-    (_, quarantine), _ = _scan_batches(spark, tables_dir)
-    return quarantine
+    return _scan_batches(spark, tables_dir)[1]
 
 
 def upload_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,32 +7,38 @@ change all at once or not at all, and the version before stays readable until
 then.  Only the parts that a change touches are written anew, so its cost depends
 on them and not on the table.
 
+A change may carry a mark, such as the number of a stream's micro-batch.  It takes
+effect together with the change, so a restarted job can tell what is done already.
+
 One job at a time may change a table; any number may read it.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.session import scratch_path
 from shelfwise.sources.attempts import committed_attempts, first_committed, folders, write_attempt
 
-WHOLE = "all"
+# The only part of a table that has no parts, and the part of rows without a value.
+WHOLE, NO_PART = "all", "none"
 
 
 class StoredTable:
     """A maintained table in the folder ``path`` with the given columns.
 
-    ``part_by`` names the column whose values are the table's parts; their number
-    must stay small (weeks or days, not SKUs).  Without it, each change rewrites
-    the whole table.
+    The values of ``part_by`` (a column of the table or an expression over them) are
+    the table's parts; their number must stay small (weeks or days, not SKUs).
+    Without it, each change rewrites the whole table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, part_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str,
+                 part_by: str | Column | None = None):
         self.spark = spark
         self.path = path
         self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
@@ -56,8 +62,15 @@ class StoredTable:
         version = self.version() if version is None else version
         if not version:
             return {}
-        rows = self.spark.read.parquet(first_committed(self.spark, self._slot(version))).collect()
-        return {row.part: row.folders for row in rows}
+        return {row.part: row.folders for row in self._listed(version) if row.part is not None}
+
+    def _listed(self, version: int) -> list:
+        return self.spark.read.parquet(first_committed(self.spark, self._slot(version))).collect()
+
+    def mark(self) -> int:
+        """The largest mark of all changes so far; -1 without any."""
+        version = self.version()
+        return self._listed(version)[0].mark if version else -1
 
     def read(self, parts: list | None = None, version: int | None = None) -> DataFrame:
         """All rows, or those of some parts."""
@@ -75,7 +88,8 @@ class StoredTable:
     def _part(self):
         if self.part_by is None:
             return F.lit(WHOLE).alias("_part")
-        return F.coalesce(F.col(self.part_by).cast("string"), F.lit("")).alias("_part")
+        part = F.col(self.part_by) if isinstance(self.part_by, str) else self.part_by
+        return F.coalesce(part.cast("string"), F.lit(NO_PART)).alias("_part")
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to new folders, one for each part."""
@@ -83,37 +97,40 @@ class StoredTable:
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         # Large parts are split over tasks and small ones packed together.
         rows.select(*columns, self._part()).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
-        return {path.rsplit("_part=", 1)[1]: path for path in folders(self.spark, f"{folder}/_part=*")}
+        return {unquote(path.rsplit("_part=", 1)[1]): path for path in folders(self.spark, f"{folder}/_part=*")}
 
-    def _publish(self, parts: dict[str, list[str]]) -> None:
+    def _publish(self, parts: dict[str, list[str]], mark: int | None) -> None:
+        mark = max(self.mark(), -1 if mark is None else mark)
         version = self.version() + 1
-        rows = self.spark.createDataFrame(list(parts.items()), "part string, folders array<string>")
+        rows = self.spark.createDataFrame([(part, paths, mark) for part, paths in parts.items()] or [(None, [], mark)],
+                                          "part string, folders array<string>, mark long")
         write_attempt(rows.coalesce(1), self._slot(version))
         self._known = version
 
-    def replace(self, rows: DataFrame, parts: list | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, parts: list | None = None, mark: int | None = None) -> DataFrame:
         """Put ``rows`` in place of the parts they belong to, and of the other
         ``parts`` named; returns the whole table."""
         written = {part: [path] for part, path in self._write(rows).items()}
         emptied = [WHOLE] if self.part_by is None else [str(p) for p in parts or []]
-        self._publish({**self.parts(), **{part: [] for part in emptied}, **written})
+        self._publish({**self.parts(), **{part: [] for part in emptied}, **written}, mark)
         return self.read()
 
-    def append_new(self, rows: DataFrame, key: list[str]) -> DataFrame:
+    def append_new(self, rows: DataFrame, key: list[str], mark: int | None = None) -> DataFrame:
         """Append the rows whose key the table does not hold yet, one for each
         key; returns the rows added.  A repeated run adds nothing."""
         old = self.read(self.parts_of(rows)).select(*[F.col(c).alias(f"_{c}") for c in key])
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
         added = self._write(rows.dropDuplicates(key).join(old, same, "left_anti"))
+        parts = self.parts()
+        if added or mark is not None:
+            self._publish({**parts, **{part: [*parts.get(part, []), path] for part, path in added.items()}}, mark)
         if not added:
             return self.spark.createDataFrame([], self.schema)
-        parts = self.parts()
-        self._publish({**parts, **{part: [*parts.get(part, []), path] for part, path in added.items()}})
         return self.spark.read.schema(self.schema).parquet(*added.values())
 
 
 def maintained(spark: SparkSession, store_dir: str | None, name: str, schema: T.StructType | str,
-               part_by: str | None = None) -> StoredTable:
+               part_by: str | Column | None = None) -> StoredTable:
     """The table ``name`` in a folder of maintained tables; without a folder, a
     new table below the shared checkpoint folder."""
     return StoredTable(spark, f"{store_dir or scratch_path(spark, 'tables')}/{name}", schema, part_by)

@@ -1,26 +1,24 @@
 """Structured Streaming forms of the receipt, sales and upload flows.
 
-Every stream follows one pattern.  ``foreachBatch`` turns each micro-batch
-into a small partial result and writes it once to a fresh attempt folder
-under ``<table>/batch_id=<n>``; readers take one committed attempt per
-batch, so a batch replayed after a restart is never counted twice and
-nothing is overwritten or deleted.  The current table is a compaction over all partials
-with the same rule the batch job uses (latest load wins, one row per scan,
-...), so the streaming result equals the batch result whatever the
-micro-batch boundaries, and no per-key state is held in memory.  Progress
-lives in the query's checkpoint folder; ``trigger(availableNow=True)``
-processes what has arrived and stops.
+Every stream keeps a maintained table current (``sources.stored_tables``).
+``foreachBatch`` merges each micro-batch into the parts of the table that it touches,
+with the rule of the batch job (latest load wins, one row per scan, ...), so the
+streaming result equals the batch result whatever the micro-batch boundaries, and a
+late row costs no more than the week or day it belongs to.  A change and the number of
+its micro-batch take effect together; a micro-batch replayed after a restart is
+therefore never counted twice.  No per-key state is held in memory and none expires,
+so nothing comes too late.  Progress lives in the query's checkpoint folder;
+``trigger(availableNow=True)`` processes what has arrived and stops.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import accuracy, sales, uploads
 from shelfwise.sources.attempts import one_per_slot, write_attempt
+from shelfwise.sources.stored_tables import StoredTable
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.functions import strip_ws
 
@@ -39,12 +37,6 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files: str | N
     return reader.parquet(source_dir)
 
 
-def _partial_writer(path: str, build: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_attempt(build(batch), f"{path}/batch_id={batch_id}")
-    return write
-
-
 def run_to_end(stream: DataFrame, fn, checkpoint: str) -> None:
     """Process everything available, then stop; resumable from ``checkpoint``."""
     q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -63,36 +55,38 @@ def read_partials(spark: SparkSession, path: str, schema) -> DataFrame:
 # ---- scans -------------------------------------------------------------
 
 SCAN_CONTENT = ["sku_code", "qty_received", "batch_expiry", "scanned_at", "store_id"]
+SCAN_SCHEMA = ("scan_id long, sku_code string, qty_received int, batch_expiry date, "
+               "scanned_at timestamp, store_id string, first_received_at timestamp, copies long")
 
 
-def _scan_partial(batch: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct(*SCAN_CONTENT), "received_at")
-    return (batch.groupBy("scan_id")
-            .agg(first.alias("c"), F.min("received_at").alias("first_received_at"),
-                 F.count(F.lit(1)).alias("copies")))
-
-
-SCAN_PARTIAL_SCHEMA = ("scan_id long, c struct<sku_code:string,qty_received:int,batch_expiry:date,"
-                       "scanned_at:timestamp,store_id:string>, first_received_at timestamp, "
-                       "copies long")
+def merge_scans(scans: DataFrame) -> DataFrame:
+    """One row per scan: the content of its earliest copy and the copies received."""
+    first = F.min_by(F.struct(*SCAN_CONTENT), "first_received_at")
+    return (scans.groupBy("scan_id")
+            .agg(first.alias("c"), F.min("first_received_at").alias("first_received_at"),
+                 F.sum("copies").cast("long").alias("copies"))
+            .select("scan_id", "c.*", "first_received_at", "copies"))
 
 
 def dedupe_scans(spark: SparkSession, scans: DataFrame, work_dir: str) -> DataFrame:
     """Count every scan once, however late it comes: one row per ``scan_id``
     with its content, the earliest arrival and the number of copies received.
-    Copies in different micro-batches meet in the compaction."""
-    run_to_end(scans, _partial_writer(f"{work_dir}/scan_partials", _scan_partial),
-               f"{work_dir}/scan_checkpoint")
-    return compact_scans(read_partials(spark, f"{work_dir}/scan_partials", SCAN_PARTIAL_SCHEMA))
 
+    Scans are kept by the day they were made, which all copies share.  A
+    micro-batch reads and rewrites only the days it has scans of.
+    """
+    table = StoredTable(spark, f"{work_dir}/scans", SCAN_SCHEMA, F.to_date("scanned_at"))
 
-def compact_scans(partials: DataFrame) -> DataFrame:
-    agg = partials.groupBy("scan_id").agg(
-        F.min_by("c", "first_received_at").alias("c"),
-        F.min("first_received_at").alias("first_received_at"),
-        F.sum("copies").alias("copies"))
-    return agg.select("scan_id", *[F.col("c")[k].alias(k) for k in SCAN_CONTENT],
-                      "first_received_at", F.col("copies").cast("long"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.mark():
+            return
+        new = merge_scans(batch.withColumn("first_received_at", F.col("received_at"))
+                          .withColumn("copies", F.lit(1).cast("long"))).persist()
+        table.replace(merge_scans(table.read(table.parts_of(new)).unionByName(new)), mark=batch_id)
+        new.unpersist()
+
+    run_to_end(scans, write, f"{work_dir}/scan_checkpoint")
+    return table.read()
 
 
 def accept_scans(scans: DataFrame, skus: DataFrame) -> DataFrame:
@@ -123,29 +117,38 @@ def scan_batches(accepted: DataFrame) -> DataFrame:
         day.alias("receipt_date"))
 
 
+RECEIPT_SCHEMA = ("scan_id long, sku_id string, store_id string, batch_no string, mfd_date date, "
+                  "expiry_date date, qty_received int, receipt_date date")
+QUARANTINE_SCHEMA = ("scan_id long, sku_code string, store_id string, scanned_at timestamp, "
+                     "received_at timestamp, reason string")
+
+
+def receipts_table(spark: SparkSession, work_dir: str) -> StoredTable:
+    """Batch records by receipt day, with the micro-batch that brought each."""
+    return StoredTable(spark, f"{work_dir}/batches", f"{RECEIPT_SCHEMA}, micro_batch long", "receipt_date")
+
+
+def _add_receipts(receipts: StoredTable, quarantine: StoredTable, skus: DataFrame, batch: DataFrame,
+                  batch_id: int) -> None:
+    """Append a micro-batch's scans that neither table holds yet."""
+    checked = accept_scans(_first_copies(batch), skus).persist()
+    if batch_id > receipts.mark():
+        receipts.append_new(scan_batches(checked.where("accepted"))
+                            .withColumn("micro_batch", F.lit(batch_id).cast("long")), ["scan_id"], mark=batch_id)
+    if batch_id > quarantine.mark():
+        quarantine.append_new(checked.where(~F.col("accepted")), ["scan_id"], mark=batch_id)
+    checked.unpersist()
+
+
 def scans_to_batches(spark: SparkSession, scans: DataFrame, skus: DataFrame,
                      work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Append batch rows of accepted scans and quarantine the rest, per
     micro-batch; returns (batches, quarantine), one row per scan."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checked = accept_scans(_first_copies(batch), skus)
-        checked.cache()
-        write_attempt(scan_batches(checked.where("accepted")),
-                      f"{work_dir}/batches/batch_id={batch_id}")
-        write_attempt(checked.where(~F.col("accepted")).select(
-            "scan_id", "sku_code", "store_id", "scanned_at", "received_at", "reason"),
-            f"{work_dir}/quarantine/batch_id={batch_id}")
-        checked.unpersist()
-
-    run_to_end(scans, write, f"{work_dir}/batch_checkpoint")
-    schema = ("scan_id long, sku_id string, store_id string, batch_no string, mfd_date date, "
-              "expiry_date date, qty_received int, receipt_date date")
-    batches = read_partials(spark, f"{work_dir}/batches", schema)
-    q_schema = ("scan_id long, sku_code string, store_id string, scanned_at timestamp, "
-                "received_at timestamp, reason string")
-    quarantine = read_partials(spark, f"{work_dir}/quarantine", q_schema)
-    # A scan re-sent in a later micro-batch yields the same row again; keep one.
-    return batches.dropDuplicates(["scan_id"]), quarantine.dropDuplicates(["scan_id"])
+    receipts = receipts_table(spark, work_dir)
+    quarantine = StoredTable(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA, F.to_date("scanned_at"))
+    run_to_end(scans, lambda batch, batch_id: _add_receipts(receipts, quarantine, skus, batch, batch_id),
+               f"{work_dir}/batch_checkpoint")
+    return receipts.read().drop("micro_batch"), quarantine.read()
 
 
 def _first_copies(batch: DataFrame) -> DataFrame:
@@ -156,12 +159,44 @@ def _first_copies(batch: DataFrame) -> DataFrame:
             .select("scan_id", "r.*"))
 
 
-def running_inventory(stock: DataFrame, batches: DataFrame) -> DataFrame:
-    """Snapshot stock plus scanned receipts of accepted scans (each once)."""
-    per = batches.groupBy("sku_id").agg(
-        F.sum("qty_received").cast("long").alias("scanned_units"),
-        F.max("receipt_date").alias("_last"))
-    j = stock.join(per, "sku_id", "left")
+STOCK_SCHEMA = "sku_id string, warehouse_stock long, last_receipt_date date, scanned_units long"
+
+
+def live_stock(spark: SparkSession, scans: DataFrame, skus: DataFrame, stock: DataFrame,
+               work_dir: str) -> DataFrame:
+    """Warehouse stock kept current while scans arrive.
+
+    Each micro-batch adds its new receipts and writes the SKUs whose stock changed,
+    with their new stock, to ``stock_updates/batch_id=<n>``.  The running totals hold
+    one row per scanned SKU.  Returns the whole snapshot with all receipts added.
+    """
+    receipts = receipts_table(spark, work_dir)
+    quarantine = StoredTable(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA, F.to_date("scanned_at"))
+    totals = StoredTable(spark, f"{work_dir}/scanned_stock",
+                         "sku_id string, scanned_units long, last_receipt_date date, micro_batch long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _add_receipts(receipts, quarantine, skus, batch, batch_id)
+        if batch_id > totals.mark():
+            days = [r[0] for r in batch.select(F.to_date("scanned_at")).distinct().collect()]
+            new = receipts.read(days).where(F.col("micro_batch") == batch_id).select(
+                "sku_id", F.col("qty_received").alias("scanned_units"),
+                F.col("receipt_date").alias("last_receipt_date"), "micro_batch")
+            totals.replace(totals.read().unionByName(new).groupBy("sku_id").agg(
+                F.sum("scanned_units").alias("scanned_units"), F.max("last_receipt_date").alias("last_receipt_date"),
+                F.max("micro_batch").alias("micro_batch")), mark=batch_id)
+        changed = totals.read().where(F.col("micro_batch") == batch_id)
+        write_attempt(add_receipts(stock.join(changed, "sku_id", "left_semi"), changed),
+                      f"{work_dir}/stock_updates/batch_id={batch_id}")
+
+    run_to_end(scans, write, f"{work_dir}/stock_checkpoint")
+    return add_receipts(stock, totals.read())
+
+
+def add_receipts(stock: DataFrame, totals: DataFrame) -> DataFrame:
+    """Snapshot stock plus each SKU's scanned units."""
+    scanned = totals.select("sku_id", "scanned_units", F.col("last_receipt_date").alias("_last"))
+    j = stock.join(scanned, "sku_id", "left")
     return j.select("sku_id",
                     (F.col("warehouse_stock") + F.coalesce("scanned_units", F.lit(0))).cast("long")
                     .alias("warehouse_stock"),
@@ -171,55 +206,55 @@ def running_inventory(stock: DataFrame, batches: DataFrame) -> DataFrame:
 
 # ---- sales -----------------------------------------------------------------
 
-SALES_SCHEMA = ("week_start_date date, sku_id string, outlet_id string, units_sold int, "
-                "returns int, promotional_flag int, upload_id long, loaded_at timestamp")
+LOG_SCHEMA = ("week_start_date date, sku_id string, forecasted_units long, actual_units long, "
+              "mape_contribution double")
+
+
+def current_sales_table(spark: SparkSession, work_dir: str) -> StoredTable:
+    """Current sales by week, as ``upsert_sales`` maintains them; hand
+    ``.read()`` to the jobs as their ``current_sales``."""
+    return StoredTable(spark, f"{work_dir}/current_sales", SCHEMAS["sales_history"], "week_start_date")
+
+
+def merge_loads(table: StoredTable, loads: DataFrame, mark: int | None = None) -> list[str]:
+    """Merge new loads into the weeks of current sales they belong to, and
+    return these weeks."""
+    weeks = table.parts_of(loads)
+    if mark is None or mark > table.mark():
+        table.replace(sales.latest_sales_rows(table.read(weeks).unionByName(loads)), mark=mark)
+    return weeks
 
 
 def upsert_sales(spark: SparkSession, sales_stream: DataFrame, work_dir: str) -> DataFrame:
     """Current sales maintained from a stream of loads; equal to
     ``latest_sales_rows`` over everything read."""
-    run_to_end(sales_stream,
-               _partial_writer(f"{work_dir}/sales_partials", sales.latest_sales_rows),
+    table = current_sales_table(spark, work_dir)
+    run_to_end(sales_stream, lambda batch, batch_id: merge_loads(table, batch, batch_id) and None,
                f"{work_dir}/sales_checkpoint")
-    return current_sales_table(spark, work_dir)
-
-
-def current_sales_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    parts = read_partials(spark, f"{work_dir}/sales_partials", SALES_SCHEMA)
-    return sales.latest_sales_rows(parts)
+    return table.read()
 
 
 def weekly_actuals_stream(spark: SparkSession, sales_stream: DataFrame, forecast_runs: DataFrame,
                           skus: DataFrame, work_dir: str) -> DataFrame:
     """The accuracy log kept current as sales loads arrive: each micro-batch
-    upserts its loads, then rewrites the log rows of the weeks it touched."""
-    log_path = f"{work_dir}/accuracy_log"
-
-    log_schema = ("week_start_date date, sku_id string, forecasted_units long, actual_units long, "
-                  "mape_contribution double, _batch long")
+    merges its loads, then writes the log of the weeks it touched and of weeks that
+    closed since."""
+    current = current_sales_table(spark, work_dir)
+    log = StoredTable(spark, f"{work_dir}/accuracy_log", LOG_SCHEMA, "week_start_date")
+    forecast_weeks = {str(r[0]) for r in forecast_runs.select("week_start_date").distinct().collect()}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_attempt(sales.latest_sales_rows(batch), f"{work_dir}/sales_partials/batch_id={batch_id}")
-        current = current_sales_table(spark, work_dir)
-        log = accuracy.accuracy_log(forecast_runs, current, skus, weeks="all")
-        # Rewrite the weeks this batch touched, plus closed weeks not yet logged.
-        logged = read_partials(spark, log_path, log_schema).select("week_start_date").distinct()
-        touched = batch.select("week_start_date").distinct().unionByName(
-            log.select("week_start_date").distinct().join(logged, "week_start_date", "left_anti"))
-        rows = (log.join(touched.distinct(), "week_start_date", "left_semi")
-                .withColumn("_batch", F.lit(batch_id).cast("long")))
-        write_attempt(rows, f"{log_path}/batch_id={batch_id}")
+        touched = set(merge_loads(current, batch, batch_id))
+        if batch_id <= log.mark() or not current.parts():
+            return
+        last = max(current.parts())
+        due = {w for w in forecast_weeks if w <= last and (w in touched or w not in log.parts())}
+        rows = accuracy.accuracy_log(forecast_runs.where(F.col("week_start_date").cast("string").isin(*due)),
+                                     current.read(due), skus, last_sales_week=F.lit(last).cast("date"))
+        log.replace(rows, parts=sorted(due), mark=batch_id)
 
     run_to_end(sales_stream, write, f"{work_dir}/actuals_checkpoint")
-    current = current_sales_table(spark, work_dir)
-    last = current.agg(F.max("week_start_date")).scalar()
-    parts = read_partials(spark, log_path, log_schema)
-    # Each week's rows come from the latest micro-batch that rewrote it.
-    newest = parts.groupBy("week_start_date").agg(F.max("_batch").alias("_batch"))
-    out = (parts.join(newest, ["week_start_date", "_batch"], "left_semi")
-           .where(F.col("week_start_date") <= last))
-    return out.select("week_start_date", "sku_id", "forecasted_units", "actual_units",
-                      "mape_contribution")
+    return log.read()
 
 
 # ---- uploads ---------------------------------------------------------------
