@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import is_blank
@@ -133,67 +133,82 @@ def search_skus(skus: DataFrame, text: str, category: str | None, page: int,
             .select("position", "sku_id", "product_name", "category"))
 
 
+# Columns that an uploaded SKU file must have; the code may be called sku_code.
+UPLOAD_COLUMNS = ["product_name", "brand", "category"]
+
+
 def upsert_skus(master: DataFrame, upload: DataFrame) -> DataFrame:
-    """Merge an uploaded SKU file into the master, keeping the last whole row
-    per SKU code.  The upload's rows come after the master's, in ``row_no``
-    order; ``sku_code`` is accepted as the id column name."""
-    if "sku_code" in upload.columns and "sku_id" not in upload.columns:
-        upload = upload.withColumnRenamed("sku_code", "sku_id")
-    required = {"sku_id", "product_name", "brand", "category"}
-    missing = required - set(upload.columns)
-    if missing:
-        raise ValueError(f"SKU upload lacks required columns: {sorted(missing)}")
-    if "row_no" not in upload.columns:
-        raise ValueError("SKU upload needs a row_no column giving file order")
-    cols = master.columns
-    old = master.withColumn("_src", F.lit(0)).withColumn("_row", F.lit(0).cast("long"))
-    new = (upload.withColumn("_src", F.lit(1)).withColumn("_row", F.col("row_no").cast("long"))
-           .drop("row_no"))
-    both = old.unionByName(new, allowMissingColumns=True)
-    w = Window.partitionBy("sku_id").orderBy(F.col("_src").desc(), F.col("_row").desc())
-    return (both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*cols))
-
-
-def insert_skus(master: DataFrame, new: DataFrame) -> DataFrame:
-    """Insert new SKUs: trimmed codes, blank codes and existing (code, store)
-    rejected; a null or zero shelf life, MOQ or lead time takes the default."""
-    cleaned = (new.withColumn("sku_id", F.trim("sku_id"))
-               .where(F.col("sku_id").isNotNull() & (F.col("sku_id") != ""))
-               .dropDuplicates(["sku_id", "store_id"]))
-    fresh = cleaned.join(master.select("sku_id", "store_id"), ["sku_id", "store_id"], "left_anti")
-    for c, d in (("shelf_life_days", DEFAULT_SHELF_LIFE), ("moq_from_supplier", DEFAULT_MOQ),
-                 ("supplier_lead_time_days", DEFAULT_LEAD_TIME)):
-        if c in fresh.columns:
-            fresh = fresh.withColumn(c, F.coalesce(F.nullif(F.col(c), F.lit(0)), F.lit(d)).cast("int"))
-    return master.unionByName(fresh, allowMissingColumns=True)
-
-
-def patch_skus(master: DataFrame, patches: DataFrame) -> DataFrame:
-    """Update only supplied fields.  ``patches`` has ``sku_id`` and a
-    ``changes`` map of field -> text value; an empty tax or supplier field
-    becomes null."""
-    p = patches.select("sku_id", "changes")
-    joined = master.join(p, "sku_id", "left")
-    nullable_text = {"hsn_code", "supplier_name", "supplier_gstin", "supplier_state"}
-    out = []
-    for c in master.columns:
-        if c == "sku_id":
-            out.append(F.col(c))
-            continue
-        dtype = master.schema[c].dataType.simpleString()
-        value = F.col("changes")[c]
-        if c in nullable_text:
-            value = F.nullif(value, F.lit(""))
-        new = F.when(F.coalesce(F.map_contains_key("changes", F.lit(c)), F.lit(False)),
-                     value.cast(dtype)).otherwise(F.col(c))
-        out.append(new.alias(c))
-    return joined.select(*out)
-
-
-def delete_skus(master: DataFrame, codes: DataFrame, store_ids: list[str] | None) -> DataFrame:
-    """Remove the given SKU codes, only within the permitted stores."""
-    doomed = codes.select("sku_id").distinct().join(master.select("sku_id", "store_id"), "sku_id")
+    """Merge uploaded SKU files into the master, keeping the last whole row per
+    SKU code.
+
+    The upload's rows come after the master's, in the order of their files
+    (``uploaded_at``, ``upload_id``) and of ``row_no``.  A file whose header lacks a
+    required column is left out, and so are rows without a code.  Columns that files
+    do not have are null in the merged row; uploaded SKUs are active.
+    """
+    names = F.split("header", ",")
+    whole = (F.arrays_overlap(names, F.array(F.lit("sku_id"), F.lit("sku_code")))
+             & (F.size(F.array_except(F.array(*[F.lit(c) for c in UPLOAD_COLUMNS]), names)) == 0))
+    order = ["uploaded_at", "upload_id", "row_no"]
+    new = (upload.where(whole).withColumn("sku_id", F.trim("sku_id")).where(~is_blank("sku_id"))
+           .withColumn("is_active", F.lit(True)).select(*[c for c in master.columns if c in
+                                                          {*upload.columns, "is_active"}], *order))
+    rows = master.unionByName(new, allowMissingColumns=True)
+    rest = F.struct(*[c for c in master.columns if c != "sku_id"])
+    # Master rows have no upload time, and null sorts first.
+    return (rows.groupBy("sku_id").agg(F.max_by(rest, F.struct(*order)).alias("row"))
+            .select("sku_id", "row.*").select(*master.columns))
+
+
+# Text fields that an edit clears by setting them to "".
+CLEARABLE = ["hsn_code", "supplier_name", "supplier_gstin", "supplier_state"]
+INSERT_DEFAULTS = {"shelf_life_days": DEFAULT_SHELF_LIFE, "moq_from_supplier": DEFAULT_MOQ,
+                   "supplier_lead_time_days": DEFAULT_LEAD_TIME}
+
+
+def edit_skus(master: DataFrame, edits: DataFrame, store_ids: list[str] | None = None) -> DataFrame:
+    """The master after single inserts, patches and deletions, in the order of
+    ``edit_no``.
+
+    An edit applies to the SKU with its trimmed code in its own store; edits of
+    stores outside ``store_ids`` (``None``: all) and without a code are refused.  An
+    insert of a SKU that exists at that time does nothing; a null or 0 shelf life,
+    minimum order or lead time takes the default.  A patch sets the columns named in
+    ``fields`` if the SKU exists, each to its last value; an empty tax or supplier
+    text becomes null.  Edits are aggregated per SKU, however many one has.
+    """
+    key = ["sku_id", "store_id"]
+    edits = edits.withColumn("sku_id", F.trim("sku_id")).where(~is_blank("sku_id"))
     if store_ids is not None:
-        doomed = doomed.where(F.col("store_id").isin(list(store_ids)) if store_ids else F.lit(False))
-    return master.join(doomed, ["sku_id", "store_id"], "left_anti")
+        edits = edits.where(F.col("store_id").isin(*store_ids) if store_ids else F.lit(False))
+    number, action = F.col("edit_no"), F.col("action")
+    values = [c for c in master.columns if c in edits.columns and c not in key]
+    cleaned = edits.select(*key, "edit_no", "action", "fields", *[
+        (F.nullif(F.col(c), F.lit("")) if c in CLEARABLE else F.col(c)).alias(c) for c in values])
+
+    deleted = cleaned.groupBy(key).agg(F.max(F.when(action == "delete", number)).alias("_deleted"))
+    known = master.withColumn("_edit", F.lit(0).cast("long"))
+    fresh = cleaned.where(action == "insert").select(*key, number.alias("_edit"), *[
+        F.coalesce(F.nullif(F.col(c), F.lit(0)), F.lit(INSERT_DEFAULTS[c])).alias(c)
+        if c in INSERT_DEFAULTS else F.col(c) for c in values])
+    # A SKU lives on from its first row after its last deletion.
+    rest = [c for c in known.columns if c not in key]
+    alive = (known.unionByName(fresh.withColumn("is_active", F.lit(True)), allowMissingColumns=True)
+             .join(deleted, key, "left").where(F.col("_deleted").isNull() | (F.col("_edit") > F.col("_deleted")))
+             .groupBy(key).agg(F.min_by(F.struct(*rest), "_edit").alias("row")).select(*key, "row.*"))
+
+    patches = alive.select(*key, F.col("_edit").alias("_since")).join(
+        cleaned.where(action == "patch"), key).where(number > F.col("_since"))
+    # A struct keeps a value that was set to null apart from one never set.
+    changes = patches.groupBy(key).agg(*[
+        F.max_by(F.when(F.array_contains("fields", c), F.struct(F.col(c).alias("value"))),
+                 F.when(F.array_contains("fields", c), number)).alias(f"_{c}") for c in values])
+    return alive.join(changes, key, "left").select(*[
+        F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.value")).otherwise(F.col(c)).alias(c)
+        if c in values else F.col(c) for c in master.columns])
+
+
+def with_tax_fields(skus: DataFrame, filled: DataFrame) -> DataFrame:
+    """The master with the supplier and tax fields that ``backfill_tax_fields`` filled."""
+    fields = ["supplier_name", "supplier_state", "supplier_gstin", "hsn_code", "gst_rate"]
+    return skus.drop(*fields).join(filled.select("sku_id", *fields), "sku_id").select(*skus.columns)

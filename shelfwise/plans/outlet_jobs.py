@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import masters, outlets
 from shelfwise.plans.context import Datasets
+from shelfwise.sources import SCHEMAS
+from shelfwise.sources.stored_tables import maintained
 
 # Stores a user may see in the store-scoped listing, and the SKU search of
 # the catalogue page.
@@ -53,9 +55,31 @@ def outlet_channel_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return masters.reconcile_channel(Datasets(spark, tables_dir).outlets)
 
 
-def tax_field_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _new_master(spark: SparkSession, store_dir: str | None, skus: DataFrame) -> DataFrame:
+    """Write a new version of the SKU master; readers keep the old one until
+    it is complete."""
+    return maintained(spark, store_dir, "sku_master", SCHEMAS["sku_master"]).replace(skus)
+
+
+def tax_field_backfill(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """SKU master with placeholder supplier and tax fields filled in."""
-    return masters.backfill_tax_fields(Datasets(spark, tables_dir).skus)
+    d = Datasets(spark, tables_dir)
+    filled = d.keep(masters.backfill_tax_fields(d.skus))
+    _new_master(spark, store_dir, masters.with_tax_fields(d.skus, filled))
+    return filled
+
+
+def sku_master_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """SKU master with the uploaded SKU files merged in."""
+    d = Datasets(spark, tables_dir)
+    return _new_master(spark, store_dir, masters.upsert_skus(d.skus, d.t.sku_upload_rows))
+
+
+def sku_master_edits(spark: SparkSession, tables_dir: str, store_ids: list[str] | None = None,
+                     store_dir: str | None = None) -> DataFrame:
+    """SKU master after the single edits made in the permitted stores (``None``: all)."""
+    d = Datasets(spark, tables_dir)
+    return _new_master(spark, store_dir, masters.edit_skus(d.skus, d.t.sku_edits, store_ids))
 
 
 def store_scope_listing(spark: SparkSession, tables_dir: str,

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import uploads
 from shelfwise.plans.context import Datasets
+from shelfwise.sources import SCHEMAS
+from shelfwise.sources.stored_tables import maintained
+from shelfwise.streaming.jobs import merge_loads
 
 
 def _verdicts(d: Datasets) -> DataFrame:
@@ -32,7 +35,16 @@ def upload_drift_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.drift_warnings(uploads.file_report(_verdicts(Datasets(spark, tables_dir))))
 
 
-def sales_upload_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales history with the accepted upload rows upserted."""
+def sales_upload_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Current sales with the accepted upload rows merged in, as a table by week.
+
+    In a folder that already holds current sales, only the weeks that the uploads
+    touch are written anew; otherwise the whole history comes first.  Readers keep
+    the previous version until the write commits.
+    """
     d = Datasets(spark, tables_dir)
-    return uploads.merge_uploads(d.t.sales_history, _verdicts(d))
+    table = maintained(spark, store_dir, "current_sales", SCHEMAS["sales_history"], "week_start_date")
+    if not table.version():
+        return table.replace(uploads.merge_uploads(d.t.sales_history, _verdicts(d)))
+    merge_loads(table, d.keep(uploads.accepted_sales_rows(_verdicts(d))))
+    return table.read()

@@ -66,6 +66,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_id", L), ("store_id", S), ("po_number", S), ("action", S), ("event_at", TS),
         ("user_name", S), ("sku_id", S), ("qty", I), ("cost_price", T.DecimalType(12, 2)),
         ("vendor", S)),
+    "sku_upload_rows": _schema(
+        ("upload_id", L), ("row_no", L), ("uploaded_at", TS), ("header", S), ("store_id", S),
+        ("sku_id", S), ("product_name", S), ("brand", S), ("category", S),
+        ("unit_price", T.DecimalType(12, 2)), ("cost_price", T.DecimalType(12, 2)),
+        ("shelf_life_days", I), ("moq_from_supplier", I), ("supplier_lead_time_days", I)),
+    "sku_edits": _schema(
+        ("edit_no", L), ("store_id", S), ("action", S), ("sku_id", S), ("fields", T.ArrayType(S)),
+        ("product_name", S), ("brand", S), ("category", S), ("unit_price", T.DecimalType(12, 2)),
+        ("cost_price", T.DecimalType(12, 2)), ("shelf_life_days", I), ("moq_from_supplier", I),
+        ("supplier_lead_time_days", I), ("hsn_code", S), ("gst_rate", T.DecimalType(5, 2)),
+        ("supplier_name", S), ("supplier_gstin", S), ("supplier_state", S)),
+    "stock_adjustments": _schema(
+        ("adjustment_id", L), ("store_id", S), ("sku_id", S), ("field", S), ("old_value", I),
+        ("new_value", I), ("reason", S), ("user_name", S), ("adjusted_at", TS), ("event", S)),
     "scans": _schema(
         ("scan_id", L), ("sku_code", S), ("product_name", S), ("qty_received", I),
         ("batch_expiry", D), ("scanned_at", TS), ("received_at", TS), ("store_id", S),

@@ -252,12 +252,12 @@ def test_order_events_move_every_line_and_last_event_wins(spark):
         "cgst_rate decimal(5,2), sgst_rate decimal(5,2), igst_rate decimal(5,2), po_status string, "
         "updated_at timestamp")
     events = spark.createDataFrame(
-        [("ST", "PO-1", "approve", t0 + dt.timedelta(days=1)),
-         ("ST", "PO-1", "receive", t0 + dt.timedelta(days=3)),
-         ("ST", "PO-1", "receive", t0 + dt.timedelta(days=3)),
-         ("ST", "PO-1", "cancel", t0 + dt.timedelta(days=4)),
-         ("OTHER", "PO-1", "approve", t0 + dt.timedelta(days=5))],
-        "store_id string, po_number string, action string, event_at timestamp")
+        [(1, "ST", "PO-1", "approve", t0 + dt.timedelta(days=1), None),
+         (2, "ST", "PO-1", "receive", t0 + dt.timedelta(days=3), None),
+         (3, "ST", "PO-1", "receive", t0 + dt.timedelta(days=3), None),
+         (4, "ST", "PO-1", "cancel", t0 + dt.timedelta(days=4), None),
+         (5, "OTHER", "PO-1", "approve", t0 + dt.timedelta(days=5), None)],
+        "event_id long, store_id string, po_number string, action string, event_at timestamp, user_name string")
     new = purchasing.po_status_events(lines, events)
     assert new.count() == 4
     log = lines.unionByName(new)
