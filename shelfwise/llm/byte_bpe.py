@@ -1,13 +1,14 @@
 """Byte-level BPE encoding and decoding as a tree reduction.
 
-A text is encoded in halves.  Where the cut lies between a character and
-following white space, no token can cross it, and the halves' tokens are simply
-joined.  Elsewhere (long runs without white space) the run is first split by
-the tokenizer's pattern, and a long piece is again encoded in halves of bytes.
-There, a window of tokens around the cut is encoded anew and grows until both
-its ends are stable: a sequence of tokens is the encoding of its bytes exactly
-if every two neighbours are, so once the window's outer neighbours hold, all
-tokens outside it do.  Decoding joins the tokens' bytes up the same kind of
+A text is encoded in halves, and the halves are joined by encoding a window around
+the cut anew.  The window grows until both its ends lie between a character and
+following white space: no token crosses such a place, whatever is on its other side,
+so all tokens outside the window stay.  In long runs without white space the window
+would be the run itself.  Such a run is first split by the tokenizer's pattern, and a
+long piece is again encoded in halves of bytes.  There, a window of tokens grows until
+both its ends are stable: a sequence of tokens is the encoding of its bytes exactly if
+every two neighbours are, so once the window's outer neighbours hold, all tokens
+outside it do.  Decoding joins the tokens' bytes up the same kind of
 tree.
 """
 
@@ -25,7 +26,7 @@ from shelfwise.llm.textual import field, list_array, map_texts
 # Splits a text into pieces that are encoded on their own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longest leaf of the tree: characters of a text, bytes of a piece.
-LEAF_CHARS, LEAF_BYTES = 20_000, 400
+LEAF_CHARS, LEAF_BYTES = 1000, 400
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,11 +47,27 @@ class ByteBpe:
         self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")
                                      .replace(r"\S", r"\P{White_Space}"))
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.sizes = np.zeros(max(self.bytes_of, default=0) + 1, np.int64)
+        self.sizes[list(self.bytes_of)] = [len(token) for token in self.bytes_of.values()]
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
         if len(text) <= LEAF_CHARS:
             return self.leaf.encode_to_numpy(text, disallowed_special=())
+        middle = len(text) // 2
+        a, b = _window(text, middle)
+        if b - a > LEAF_CHARS:
+            return self._encode_run(text)
+        left, right = self.encode(text[:middle]), self.encode(text[middle:])
+        # Tokens of the halves that the window covers make way for its own.
+        before, after = len(text[a:middle].encode()), len(text[middle:b].encode())
+        n_left = int(np.searchsorted(np.cumsum(self.sizes[left[::-1][:before]]), before, "left")) + 1 if before else 0
+        n_right = int(np.searchsorted(np.cumsum(self.sizes[right[:after]]), after, "left")) + 1 if after else 0
+        window = self.leaf.encode_to_numpy(text[a:b], disallowed_special=())
+        return np.concatenate([left[:len(left) - n_left], window, right[n_right:]])
+
+    def _encode_run(self, text: str) -> np.ndarray:
+        """Tokens of a text with a long run without white space in its middle."""
         cut = _safe_cut(text)
         if cut:
             return np.concatenate([self.encode(text[:cut]), self.encode(text[cut:])])
@@ -89,6 +106,22 @@ class ByteBpe:
             width *= 2
 
 
+def _is_safe(text: str, at: int) -> bool:
+    """Whether no token can cross a place: white space follows a character there."""
+    return at in (0, len(text)) or (text[at] in " \n" and not text[at - 1].isspace())
+
+
+def _window(text: str, middle: int) -> tuple[int, int]:
+    """The nearest safe places on both sides of the middle, looked for up to a
+    leaf's length away."""
+    a, b = middle, middle
+    while a > 0 and not _is_safe(text, a) and middle - a <= LEAF_CHARS:
+        a -= 1
+    while b < len(text) and not _is_safe(text, b) and b - middle <= LEAF_CHARS:
+        b += 1
+    return a, b
+
+
 def _safe_cut(text: str) -> int:
     """The position nearest to the middle where a space or line feed follows
     a character that is no white space; 0 if there is none."""

@@ -158,7 +158,8 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80,
     of characters other than ASCII white space, with A-Z as a-z.  A text with
     fewer than ``words`` words counts as one shingle; null texts and texts
     without words link with nothing.  Rows that repeat an id are documents of
-    their own; null ids never become a component's id.  Sets are compared by
+    their own.  Rows without an id are compared like others and their links counted,
+    but null never becomes the id of a component that has another one.  Sets are compared by
     64-bit hashes.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -171,8 +172,9 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80,
     least = _matches(_needed(F.col("n_shingles"), percent), SHORT)
     candidates = stored(_found_elsewhere(single).join(classes, "node").where(F.col("found") >= least)
                         .select("node", "first_id", "copies"), "candidates")
-    again = slim.join(if_small(candidates.select(F.col("first_id").alias("id")).distinct()),
-                      "id", "left_semi")
+    # Null-safe: a set may be known by rows without an id only.
+    wanted = if_small(candidates.select("first_id").distinct())
+    again = slim.join(wanted, slim["id"].eqNullSafe(wanted["first_id"]), "left_semi")
     whole = stored(document_sets(again, words, id_col="id").drop("id")
                    .dropDuplicates(["node"]).join(candidates.drop("first_id"), "node"), "sets")
 

@@ -22,8 +22,8 @@ from shelfwise.llm.textual import field, map_texts, mix, text_slices
 
 # Trigrams are counted in this many hash buckets per language.
 BUCKETS = 1 << 14
-# Languages learnt at most: the ones with the most labelled documents.
-MAX_LANGUAGES = 256
+# Likelihoods (words x languages) handled at a time.
+LIKELIHOODS = 4_000_000
 ROUNDS = 8
 UNKNOWN = "und"
 
@@ -59,13 +59,11 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text",
                   lang_col: str = "lang") -> LanguageModel:
     """Count trigrams over all rows that have a text and a language.
 
-    At most ``MAX_LANGUAGES`` languages with ``BUCKETS`` counts each reach
-    the driver.  Without labelled rows the model knows no language.
+    ``BUCKETS`` counts of each language reach the driver.  Without labelled rows the model knows no language.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"),
                            F.col(text_col).cast("string").alias("text")).dropna()
-    top = (rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES))
-    languages = sorted(r.lang for r in top.collect())
+    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32))
 
@@ -146,7 +144,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     to its share.  Null texts and texts without letters get ``und`` and 0.
     """
     def predict(texts):
-        shares = mixture_shares(texts, model)
+        # A word has two characters at least, its separator included.
+        limit = max(1000, 2 * LIKELIHOODS // max(1, len(model.languages)))
+        shares = np.concatenate([mixture_shares(texts[a:b], model) for a, b in text_slices(texts, limit)]
+                                or [np.zeros((0, len(model.languages)))])
         if not model.languages:
             return [[UNKNOWN] * len(texts), np.zeros(len(texts)), [[]] * len(texts)]
         top, score = shares.argmax(axis=1), np.clip(shares.max(axis=1), 0, 1)

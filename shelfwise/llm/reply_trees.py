@@ -47,10 +47,6 @@ def as_replies(conversations: DataFrame, *, conv_col: str = "conv_id", turn_col:
 
 def _paths(messages: DataFrame, branches: int) -> DataFrame:
     """``tree_id, leaf_id, message_id, depth`` for the chosen leaves' paths."""
-    parents = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaf = (messages.select("tree_id", "message_id")
-            .join(parents.where("message_id is not null").withColumn("inner", F.lit(True)),
-                  ["tree_id", "message_id"], "left").where("inner is null").drop("inner"))
     # Each message knows one ancestor, and steps and score on the way there.
     ids = messages.select("tree_id", F.col("message_id").alias("above")).distinct()
     reach = (messages.select("tree_id", "message_id", F.col("parent_id").alias("above"), "score")
@@ -60,6 +56,9 @@ def _paths(messages: DataFrame, branches: int) -> DataFrame:
                      .alias("above"),
                      F.lit(1).cast("long").alias("steps"),
                      F.coalesce("score", F.lit(0.0)).alias("score")).checkpoint())
+    # A parent that was not accepted does not make the named message an inner one.
+    inner = reach.where("above is not null").select("tree_id", F.col("above").alias("message_id")).distinct()
+    leaf = reach.select("tree_id", "message_id").join(inner, ["tree_id", "message_id"], "left_anti")
     jumps = []
     while reach.where("above is not null").limit(1).count():
         jumps.append(reach.where("above is not null")
@@ -97,9 +96,11 @@ def format_replies(messages: DataFrame, *, branches: int = 1, learn_role: str =
     n_turns, formatted`` and ``loss_spans``: start (from 1) and length of each
     text by ``learn_role`` in ``formatted``, in characters.  Null roles and
     texts count as empty.  A message is a root unless its parent is in the tree
-    and has a smaller id.
+    and has a smaller id, so one that names itself or a later message is a root.
+    Messages without a ``tree_id`` form one tree.
     """
-    messages = stored(messages, "messages")
+    # Inside a struct, a null tree meets its own messages in joins.
+    messages = stored(messages.withColumn("tree_id", F.struct("tree_id")), "messages")
     path = _paths(messages, branches)
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     turns = (path.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
@@ -113,7 +114,7 @@ def format_replies(messages: DataFrame, *, branches: int = 1, learn_role: str =
         "depth", F.concat("head", "body", F.lit(END)).alias("turn"), "start",
         F.length("body").cast("long").alias("length"), "learn")))
     return (placed.groupBy("tree_id", "leaf_id", "rank").agg(parts.alias("parts"))
-            .select("tree_id", "leaf_id", "rank", F.size("parts").cast("long").alias("n_turns"),
+            .select("tree_id.tree_id", "leaf_id", "rank", F.size("parts").cast("long").alias("n_turns"),
                     F.array_join(F.col("parts.turn"), "").alias("formatted"),
                     F.transform(F.filter("parts", lambda p: p["learn"]),
                                 lambda p: F.struct(p["start"], p["length"])).alias("loss_spans")))

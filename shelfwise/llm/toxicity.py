@@ -10,7 +10,7 @@ examples themselves, each left out in turn.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,6 +45,7 @@ class ExampleIndex:
     no_match: float          # share of toxic examples
     votes: np.ndarray        # calibration: raw vote to share of toxic examples
     shares: np.ndarray
+    id_type: str = "bigint"
 
     def search(self, queries: list[tuple[np.ndarray, np.ndarray]],
                skip: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -158,9 +159,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                         keep=[id_col, "label"])
     found = counted.withColumnRenamed(id_col, "id").dropDuplicates(["id"]).toArrow().sort_by("id")
     hashes, times = (found[c].combine_chunks() for c in ("hashes", "times"))
-    return build_index(found["id"].to_numpy(), found["label"].to_numpy().astype(float),
-                       hashes.value_lengths().to_numpy(), hashes.flatten().to_numpy().view(np.uint64),
-                       times.flatten().to_numpy())
+    index = build_index(found["id"].to_numpy(), found["label"].to_numpy().astype(float),
+                        hashes.value_lengths().to_numpy(), hashes.flatten().to_numpy().view(np.uint64),
+                        times.flatten().to_numpy())
+    return replace(index, id_type=docs.schema[id_col].dataType.simpleString())
 
 
 def _counted(texts: list) -> list:
@@ -186,11 +188,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, *, text_col: str = "tex
             if not len(found):
                 continue
             scores[i] = np.interp(index.vote(found, cosine), index.votes, index.shares)
-            evidence[i] = [{"example": int(index.ids[k]), "cosine": float(c), "label": int(index.labels[k])}
+            evidence[i] = [{"example": index.ids.item(k), "cosine": float(c), "label": int(index.labels[k])}
                            for k, c in zip(found, cosine, strict=True)]
         return [scores, (scores >= 0.5).astype(np.int32), evidence]
 
     return map_texts(docs, score, [
         field("score", "double"), field("predicted", "int"),
-        field("evidence", "array<struct<example:long,cosine:double,label:int>>")],
+        field("evidence", f"array<struct<example:{index.id_type},cosine:double,label:int>>")],
         text=text_col, keep=keep)

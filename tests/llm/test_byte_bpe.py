@@ -32,6 +32,14 @@ def test_long_texts_equal_the_library(ranks):
         assert bpe.decode(ids.tolist()) == text.encode()
 
 
+def test_ordinary_texts_join_at_any_cut(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "LEAF_CHARS", 20)
+    bpe = byte_bpe.ByteBpe(ranks)
+    for seed in range(200):
+        text = invented(seed, 150 + seed, ["etaoinshr     ", "ab\n  \t'sl1.é ", "wordsand,.  ", "the 12 \u2003\x1c"][seed % 4])
+        assert bpe.encode(text).tolist() == bpe.leaf.encode_ordinary(text)
+
+
 def test_pieces_join_at_any_cut(ranks, monkeypatch):
     monkeypatch.setattr(byte_bpe, "LEAF_BYTES", 3)
     bpe = byte_bpe.ByteBpe(ranks)

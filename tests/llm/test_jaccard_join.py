@@ -79,3 +79,15 @@ def test_components_of_a_long_chain(spark):
         spark.createDataFrame([(100, 101), (101, 100), (5, 5), (None, 3)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_rows_without_an_id_are_linked(spark, invent):
+    """A near copy is found whichever of the two lacks its id, or both."""
+    words = invent(300, 1)
+    near = " ".join([*words[:-1], "other"])
+    for ids in ((None, 4), (4, None), (None, None)):
+        docs = spark.createDataFrame([(ids[0], " ".join(words)), (ids[1], near), (9, " ".join(invent(300, 2)))],
+                                     "doc_id long, text string")
+        rows = jaccard_join.jaccard_components(docs).collect()
+        assert sorted(r.n_links for r in rows) == [0, 1, 1]
+        assert {r.component_id for r in rows if r.n_links} == {max((i for i in ids if i), default=None)}

@@ -148,3 +148,25 @@ def test_rarer_words_are_less_probable_within_their_class(spark, monkeypatch, li
     rows = {r.doc_id: r for r in pseudo_likelihood.score_texts(table(spark, texts), model).collect()}
     assert rows[0].score > rows[1].score + 2
     assert (rows[2].n_words, rows[2].log_likelihood, rows[2].score) == (0, 0, None)
+
+
+def test_toxicity_with_text_ids(spark):
+    """Made-up texts whose ids are no numbers."""
+    docs = spark.createDataFrame([(f"d{i}", speak("aa", 30, i) + (" schimpf" * 3 if i % 2 else "")) for i in range(40)],
+                                 "doc_id string, text string")
+    labels = spark.createDataFrame([(f"d{i}", i % 2) for i in range(40)], "doc_id string, toxic int")
+    rows = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+    assert all(r.evidence[0].example.startswith("d") for r in rows)
+    assert min(r.score for r in rows if int(r.doc_id[1:]) % 2) > max(r.score for r in rows if not int(r.doc_id[1:]) % 2)
+
+
+def test_any_number_of_languages(spark):
+    """Made-up languages of two letters each."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    langs = [(x, y) for x in letters for y in letters if x < y][:300]
+    rows = [(f"{x}{y}", " ".join(["".join(random.Random(k).choices(x + y, k=6)) for k in range(40)])) for x, y in langs]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = language_mixture.fit_languages(docs)
+    assert len(model.languages) == 300
+    found = language_mixture.identify_languages(docs, model).collect()
+    assert sum(r.lang == r.lang_pred for r in found) > 290
