@@ -14,15 +14,29 @@ from shelfwise.llm.jobs import read, token_ranks
 from shelfwise.llm.textual import if_small, stored
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected rows."""
-    ids = stored(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(if_small(ids), "doc_id", "left_anti").select(docs.columns)
+# Tells the rows of a stage's documents apart, whatever their ids.
+ROW = "_row"
+# A benchmark item of fewer words is too common to tell a leak.
+LEAST_ITEM_WORDS = 3
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, stored so that it stays."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered documents that are not among the rejected rows."""
+    gone = stored(rejected.select(ROW).distinct(), "rejected")
+    return rows.join(if_small(gone), ROW, "left_anti").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language.  Where no document names
+    its language, there is nothing to tell languages by, and all stay."""
     model = language_mixture.fit_languages(docs)
+    if not model.languages:
+        return docs
     whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
     found = language_mixture.identify_languages(whole, model, keep=["document"])
     return found.where(F.col("lang_pred") != language_mixture.UNKNOWN).select("document.*")
@@ -30,26 +44,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = quality_rules.judge_quality(docs, read(spark, tables_dir, "labels"))
-    return without(docs, verdicts.where(~F.col("kept")))
+    rows = numbered(docs)
+    labels = rows.select("doc_id", ROW).join(read(spark, tables_dir, "labels"), "doc_id")
+    verdicts = quality_rules.judge_quality(rows, labels, id_col=ROW)
+    return without(rows, verdicts.where(~F.col("kept")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    groups = jaccard_join.jaccard_components(docs)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keep the first document of each group of similar ones."""
+    rows = numbered(docs)
+    groups = jaccard_join.jaccard_components(rows, id_col=ROW)
+    return without(rows, groups.where(F.col(ROW) != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return without(docs, decontamination.find_leaks(docs, read(spark, tables_dir, "benchmark")))
+    rows = numbered(docs)
+    return without(rows, decontamination.find_leaks(
+        rows, read(spark, tables_dir, "benchmark"), id_col=ROW, least_words=LEAST_ITEM_WORDS))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, checked by decoding them again."""
+    """Token ids of each document.  They are decoded again, and the job stops
+    if their bytes are not the text's."""
     ranks = token_ranks()
-    encoded = byte_bpe.encode_texts(docs, ranks, keep=["doc_id", "lang", "source"])
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = byte_bpe.encode_texts(docs, ranks, keep=["doc_id", "lang", "source", "text"])
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return (byte_bpe.decode_tokens(encoded, ranks)
+            .withColumn("n_tokens", F.when(same, F.size("token_ids").cast("long")).otherwise(
+                F.raise_error(F.concat(F.lit("tokens do not decode to the text of document "), "doc_id")).cast("long")))
+            .drop("text", "decoded"))
 
 
 STAGES = [
