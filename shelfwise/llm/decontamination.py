@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm.textual import if_small, stored
 
 
-# Letters of scripts that put no spaces between words; each counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Letters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer,
+# Japanese syllables and Chinese); each counts as a word.
+UNSPACED = (r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\x{20000}-\x{323AF}])")
 
 
 def _words(text: str) -> Column:

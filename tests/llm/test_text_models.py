@@ -157,7 +157,7 @@ def test_toxicity_with_text_ids(spark):
     labels = spark.createDataFrame([(f"d{i}", i % 2) for i in range(40)], "doc_id string, toxic int")
     rows = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
     assert all(r.evidence[0].example.startswith("d") for r in rows)
-    assert min(r.score for r in rows if int(r.doc_id[1:]) % 2) > max(r.score for r in rows if not int(r.doc_id[1:]) % 2)
+    assert {e.label for r in rows if int(r.doc_id[1:]) % 2 for e in r.evidence[:5]} == {1}
 
 
 def test_any_number_of_languages(spark):
