@@ -37,9 +37,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language_mixture.fit_languages(docs)
     if not model.languages:
         return docs
-    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    found = language_mixture.identify_languages(whole, model, keep=["document"])
-    return found.where(F.col("lang_pred") != language_mixture.UNKNOWN).select("document.*")
+    rows = numbered(docs)
+    found = language_mixture.identify_languages(rows, model, keep=[ROW])
+    return without(rows, found.where(F.col("lang_pred") == language_mixture.UNKNOWN))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -68,12 +68,14 @@ def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document.  They are decoded again, and the job stops
     if their bytes are not the text's."""
     ranks = token_ranks()
-    encoded = byte_bpe.encode_texts(docs, ranks, keep=["doc_id", "lang", "source", "text"])
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    encoded = byte_bpe.encode_texts(docs.withColumn("digest", digest), ranks,
+                                    keep=["doc_id", "lang", "source", "digest"])
+    same = F.sha2("decoded", 256) == F.col("digest")
     return (byte_bpe.decode_tokens(encoded, ranks)
             .withColumn("n_tokens", F.when(same, F.size("token_ids").cast("long")).otherwise(
                 F.raise_error(F.concat(F.lit("tokens do not decode to the text of document "), "doc_id")).cast("long")))
-            .drop("text", "decoded"))
+            .drop("digest", "decoded"))
 
 
 STAGES = [
