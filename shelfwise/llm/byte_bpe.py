@@ -157,8 +157,8 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], *,
     def decode(batches):
         bpe = ByteBpe(ranks)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
                 texts = [bpe.decode(ids or []) for ids in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  names=schema.names)

@@ -15,15 +15,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textual import field, map_texts, mix, text_slices
+from shelfwise.llm.textual import field, map_texts, mix, slices, text_slices
 
 # Trigrams are counted in this many hash buckets per language.
 BUCKETS = 1 << 14
 # Likelihoods (words x languages) handled at a time.
-LIKELIHOODS = 4_000_000
+LIKELIHOODS = 400_000
+# Characters whose trigrams are counted at a time.
+COUNTED_CHARS = 200_000
 ROUNDS = 8
 UNKNOWN = "und"
 
@@ -71,10 +74,10 @@ def fit_languages(labelled: DataFrame, *, text_col: str = "text",
         total = np.zeros((len(languages), BUCKETS), np.int64)
         number = {lang: i for i, lang in enumerate(languages)}
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(1)
             langs = np.array([number.get(x, -1) for x in batch.column(0).to_pylist()])
-            for a, b in text_slices(texts):
-                grams, first, doc = _words(texts[a:b])
+            for a, b in slices(pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), COUNTED_CHARS):
+                grams, first, doc = _words(texts.slice(a, b - a).to_pylist())
                 lang = np.repeat(langs[a:b][doc], np.diff([*first, len(grams)]))
                 known = lang >= 0
                 total += np.bincount(lang[known] * BUCKETS + grams[known],

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,14 +27,19 @@ def field(name: str, type_name: str) -> T.StructField:
 
 def text_slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows holding about ``limit`` characters each."""
+    return slices([len(text or "") for text in texts], limit)
+
+
+def slices(sizes: list[int], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows whose sizes add up to about ``limit``."""
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
+    for i, own in enumerate(sizes):
+        size += own
         if size >= limit:
             yield start, i + 1
             start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 def map_texts(df: DataFrame, fn: Callable[[list], list], fields: list[T.StructField], *,
@@ -54,10 +60,11 @@ def map_texts(df: DataFrame, fn: Callable[[list], list], fields: list[T.StructFi
         from pyspark.sql.pandas.types import to_arrow_schema
         target = to_arrow_schema(T.StructType(fields))
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for a, b in text_slices(texts):
+            texts = batch.column(0)
+            # Only one slice at a time exists as Python strings.
+            for a, b in slices(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
                 made = [pa.array(values, type=f.type)
-                        for values, f in zip(fn(texts[a:b]), target, strict=True)]
+                        for values, f in zip(fn(texts.slice(a, b - a).to_pylist()), target, strict=True)]
                 rest = [c.slice(a, b - a) for c in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays([*rest, *made], names=schema.names)
 
