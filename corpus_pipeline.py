@@ -6,6 +6,7 @@ take effect.  The last one returns the kept documents' tokens.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,14 @@ LEAST_ITEM_WORDS = 3
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own, stored so that it stays."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """The documents with a key of their own: their file and their place in it,
+    which stay the same however often the table is read.  Documents that do not come
+    straight from files are stored first."""
+    key = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    try:
+        return docs.withColumn(ROW, key)
+    except AnalysisException:
+        return stored(docs, "documents").withColumn(ROW, key)
 
 
 def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
