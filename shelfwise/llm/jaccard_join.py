@@ -20,7 +20,7 @@ forest of its links.  Equal sets are compared once.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,8 @@ from shelfwise.llm.textual import field, if_small, list_array, map_texts, shingl
 # Extra shingles asked for in a prefix, in percent of the set's size: of
 # every set, and of sets that have candidates.
 SHORT, LONG = 5, 35
-# Sets in one side of a compared block.
-BLOCK = 256
+# About as many sets, and shingles of all its sets, in one side of a compared block.
+BLOCK, BLOCK_SHINGLES = 256, 250_000
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -89,23 +89,23 @@ def _shared(sets: DataFrame, percent: int, extra: int) -> DataFrame:
 
 def _block_links(percent: int):
     """Compare the two sides of one block; see ``similar_sets``."""
-    def links(block: pd.DataFrame) -> pd.DataFrame:
+    def links(block: pa.Table) -> pa.Table:
         side = block["side"].to_numpy()
         nodes, copies = block["node"].to_numpy(), block["copies"].to_numpy()
         sizes = block["n_shingles"].to_numpy()
-        flat = np.concatenate(block["shingles"].to_list())
-        owner = np.repeat(np.arange(len(block)), sizes)
+        flat = block["shingles"].combine_chunks().flatten().to_numpy()
+        owner = np.repeat(np.arange(len(nodes)), sizes)
         _, ids, times = np.unique(flat, return_inverse=True, return_counts=True)
         shared = times[ids] > 1
         ids = np.unique(ids[shared], return_inverse=True)[1]
         owner = owner[shared]
         order = np.argsort(ids, kind="stable")
         ids, owner = ids[order], owner[order]
-        overlap = np.zeros((len(block), len(block)), np.float32)
+        overlap = np.zeros((len(nodes), len(nodes)), np.float32)
         n_ids = int(ids[-1]) + 1 if len(ids) else 0
         for low in range(0, n_ids, 4096):
             a, b = np.searchsorted(ids, (low, low + 4096))
-            part = np.zeros((len(block), min(4096, n_ids - low)), np.float32)
+            part = np.zeros((len(nodes), min(4096, n_ids - low)), np.float32)
             part[owner[a:b], ids[a:b] - low] = 1
             overlap += part @ part.T
         union = sizes[:, None] + sizes[None, :] - overlap
@@ -114,17 +114,16 @@ def _block_links(percent: int):
         if side.any():
             linked &= side[:, None] != side[None, :]
         found = linked @ copies
-        root = np.arange(len(block))
+        root = np.arange(len(nodes))
         while True:  # the smallest position reachable by links
-            near = np.where(linked, root[None, :], len(block)).min(axis=1, initial=len(block))
+            near = np.where(linked, root[None, :], len(nodes)).min(axis=1, initial=len(nodes))
             new = np.minimum(root, near)
             new = np.minimum(new, new[new])
             if (new == root).all():
                 break
             root = new
         keep = found > 0
-        return pd.DataFrame({"node": nodes[keep], "root": nodes[root[keep]],
-                             "n_links": found[keep]})
+        return pa.table({"node": nodes[keep], "root": nodes[root[keep]], "n_links": found[keep]})
     return links
 
 
@@ -132,10 +131,12 @@ def similar_sets(sets: DataFrame, families: DataFrame, percent: int) -> DataFram
     """``(node, root, n_links)`` rows: links found in each compared block.
 
     ``sets`` holds ``node, n_shingles, copies, shingles`` and ``families`` the
-    ``family`` of each node that has one.  A family above ``BLOCK`` sets is dealt into blocks, and each pair of blocks
-    is compared in a group of its own.
+    ``family`` of each node that has one.  A family above ``BLOCK`` sets or ``BLOCK_SHINGLES``
+    shingles is dealt into blocks, and each pair of blocks is compared in a group of its own.
     """
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_blocks"))
+    sizes = (sets.select("node", "n_shingles").join(families, "node").groupBy("family")
+             .agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK,
+                                    F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")))
     dealt = (sets.join(families.join(sizes, "family"), "node")
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
@@ -143,7 +144,7 @@ def similar_sets(sets: DataFrame, families: DataFrame, percent: int) -> DataFram
                      F.greatest("block", "other").alias("j"),
                      (F.col("block") > F.col("other")).cast("int").alias("side"),
                      "node", "n_shingles", "copies", "shingles"))
-    return dealt.groupBy("family", "i", "j").applyInPandas(
+    return dealt.groupBy("family", "i", "j").applyInArrow(
         _block_links(percent), "node long, root long, n_links long")
 
 

@@ -16,7 +16,7 @@ from shelfwise.session import scratch_path
 
 # Texts are handled in slices of about this many characters, so that the
 # working arrays of one task stay small whatever the batch holds.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 
 TEXT = "_text_"
 
@@ -67,6 +67,8 @@ def map_texts(df: DataFrame, fn: Callable[[list], list], fields: list[T.StructFi
                         for values, f in zip(fn(texts.slice(a, b - a).to_pylist()), target, strict=True)]
                 rest = [c.slice(a, b - a) for c in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays([*rest, *made], names=schema.names)
+        # The worker process lives on for other tasks.
+        pa.default_memory_pool().release_unused()
 
     return picked.mapInArrow(run, schema)
 
