@@ -58,10 +58,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones;
+    one without an id stays only where the group has no other."""
     rows = numbered(docs)
-    groups = jaccard_join.jaccard_components(rows, id_col=ROW)
-    return without(rows, groups.where(F.col(ROW) != F.col("component_id")))
+    ranked = rows.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    groups = jaccard_join.jaccard_components(ranked, id_col="rank")
+    return without(rows, groups.where(F.col("rank") != F.col("component_id")).select(f"rank.{ROW}"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
