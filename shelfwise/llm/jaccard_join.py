@@ -111,7 +111,7 @@ def _block_links(percent: int):
         union = sizes[:, None] + sizes[None, :] - overlap
         linked = 100.0 * overlap >= percent * union
         np.fill_diagonal(linked, False)
-        if side.any():
+        if block["i"][0].as_py() != block["j"][0].as_py():  # one of the two may be empty
             linked &= side[:, None] != side[None, :]
         found = linked @ copies
         root = np.arange(len(nodes))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shelfwise.llm import jaccard_join
 from shelfwise.llm.components import connected_components
 
@@ -57,8 +59,9 @@ def result(df):
     return {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in df.collect()}
 
 
-def test_equals_comparing_all_pairs(spark, invent, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK", 4)  # families span several blocks
+@pytest.mark.parametrize("limit, size", [("BLOCK", 4), ("BLOCK_SHINGLES", 400)])
+def test_equals_comparing_all_pairs(spark, invent, monkeypatch, limit, size):
+    monkeypatch.setattr(jaccard_join, limit, size)  # families span several blocks
     rows = corpus(invent)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     for words, percent in ((4, 85), (5, 80)):
