@@ -15,6 +15,10 @@ Only members of one family can be similar.  They are compared exactly, in
 blocks of bounded size, so a large family spreads over many tasks and no list
 of all its pairs is ever written: a block gives link counts and a spanning
 forest of its links.  Equal sets are compared once.
+
+Each set of a large family takes part in many blocks.  As such families mostly
+hold near copies, a set is sent there as its differences from a reference, the
+shingles that most of the family has; overlaps follow from these exactly.
 """
 
 from __future__ import annotations
@@ -30,8 +34,10 @@ from shelfwise.llm.textual import field, if_small, list_array, map_texts, shingl
 # Extra shingles asked for in a prefix, in percent of the set's size: of
 # every set, and of sets that have candidates.
 SHORT, LONG = 5, 35
-# About as many sets, and shingles of all its sets, in one side of a compared block.
-BLOCK, BLOCK_SHINGLES = 256, 250_000
+# About as many sets, and shingles sent for all of them, in one side of a compared block.
+BLOCK, BLOCK_SHINGLES = 512, 250_000
+# About as many sets of a large family choose its reference.
+CHOOSERS = 64
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -92,9 +98,10 @@ def _block_links(percent: int):
     def links(block: pa.Table) -> pa.Table:
         side = block["side"].to_numpy()
         nodes, copies = block["node"].to_numpy(), block["copies"].to_numpy()
-        sizes = block["n_shingles"].to_numpy()
-        flat = block["shingles"].combine_chunks().flatten().to_numpy()
-        owner = np.repeat(np.arange(len(nodes)), sizes)
+        sizes, common = block["n_shingles"].to_numpy(), block["n_common"].to_numpy()
+        differing = block["differing"].combine_chunks()
+        flat = differing.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(nodes)), differing.value_lengths().to_numpy())
         _, ids, times = np.unique(flat, return_inverse=True, return_counts=True)
         shared = times[ids] > 1
         ids = np.unique(ids[shared], return_inverse=True)[1]
@@ -108,6 +115,8 @@ def _block_links(percent: int):
             part = np.zeros((len(nodes), min(4096, n_ids - low)), np.float32)
             part[owner[a:b], ids[a:b] - low] = 1
             overlap += part @ part.T
+        # Two sets share what both have of the reference, and the other shingles that both have.
+        overlap += (common[:, None] + common[None, :] - block["n_reference"][0].as_py()).astype(np.float32)
         union = sizes[:, None] + sizes[None, :] - overlap
         linked = 100.0 * overlap >= percent * union
         np.fill_diagonal(linked, False)
@@ -127,23 +136,52 @@ def _block_links(percent: int):
     return links
 
 
+def _references(sets: DataFrame, families: DataFrame) -> DataFrame:
+    """``(family, reference)`` of each family that one block cannot hold: the shingles that
+    most of a few of its sets have.  The choice affects how much is sent, not what is found."""
+    large = (sets.select("node", "n_shingles").join(families, "node").groupBy("family")
+             .agg(F.count(F.lit(1)).alias("n_sets"), F.sum("n_shingles").alias("size"))
+             .where((F.col("n_sets") > BLOCK) | (F.col("size") > BLOCK_SHINGLES)))
+    choosers = (families.join(if_small(stored(large, "large")), "family")
+                .where(F.pmod(F.xxhash64("node", F.lit("reference")), F.col("n_sets")) < CHOOSERS))
+    return (sets.join(choosers, "node")
+            .select("family", F.least("n_sets", F.lit(CHOOSERS)).alias("n"), F.explode("shingles").alias("shingle"))
+            .groupBy("family", "n", "shingle").count().where("2 * count > n")
+            .groupBy("family").agg(F.collect_list("shingle").alias("reference")))
+
+
+def _differences(sets: DataFrame, families: DataFrame) -> DataFrame:
+    """Each set's shingles that its family's reference lacks and those it lacks itself
+    (``differing``), and how many of the reference it has (``n_common``)."""
+    references = if_small(stored(_references(sets, families), "references"), rows=20_000)
+    known = F.coalesce("reference", F.array().cast("array<long>"))
+    own = F.array_except("shingles", "reference")
+    return (sets.join(families, "node").join(references, "family", "left").withColumn("reference", known)
+            .withColumn("own", F.when(F.size("reference") > 0, own).otherwise(F.col("shingles")))
+            .select("family", "node", "n_shingles", "copies",
+                    F.size("reference").alias("n_reference"), (F.col("n_shingles") - F.size("own")).alias("n_common"),
+                    F.concat("own", F.array_except("reference", "shingles")).alias("differing")))
+
+
 def similar_sets(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """``(node, root, n_links)`` rows: links found in each compared block.
 
     ``sets`` holds ``node, n_shingles, copies, shingles`` and ``families`` the
     ``family`` of each node that has one.  A family above ``BLOCK`` sets or ``BLOCK_SHINGLES``
-    shingles is dealt into blocks, and each pair of blocks is compared in a group of its own.
+    differing shingles is dealt into blocks, and each pair of blocks is compared in a group of its own.
     """
-    sizes = (sets.select("node", "n_shingles").join(families, "node").groupBy("family")
-             .agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK,
-                                    F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")))
-    dealt = (sets.join(families.join(sizes, "family"), "node")
+    members = stored(_differences(sets, families), "differences")
+    sizes = members.groupBy("family").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum(F.size("differing")) / BLOCK_SHINGLES, F.lit(1)))
+        .alias("n_blocks"))
+    several = if_small(stored(sizes.where("n_blocks > 1"), "several"))
+    dealt = (members.join(several, "family", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
              .select("family", F.least("block", "other").alias("i"),
                      F.greatest("block", "other").alias("j"),
                      (F.col("block") > F.col("other")).cast("int").alias("side"),
-                     "node", "n_shingles", "copies", "shingles"))
+                     "node", "n_shingles", "copies", "n_reference", "n_common", "differing"))
     return dealt.groupBy("family", "i", "j").applyInArrow(
         _block_links(percent), "node long, root long, n_links long")
 

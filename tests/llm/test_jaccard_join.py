@@ -69,6 +69,20 @@ def test_equals_comparing_all_pairs(spark, invent, monkeypatch, limit, size):
         assert found == brute_force(rows, words, percent)
 
 
+def test_near_copies_are_sent_as_their_differences(spark, invent, monkeypatch):
+    """Each set of a large family goes to many blocks, so little of it may go there."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    words = invent(300, 1)
+    texts = [" ".join([*words[:i * 9], f"new{i}", *words[i * 9 + 1:]]) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = jaccard_join.document_sets(docs, 4).selectExpr("node", "n_shingles", "1L as copies", "shingles")
+    families = sets.selectExpr("node", "0L as family")
+    sent = jaccard_join._differences(sets, families).selectExpr("sum(size(differing))", "sum(n_shingles)").first()
+    assert 0 < sent[0] < sent[1] / 20
+    links = jaccard_join.similar_sets(sets, families, 85).groupBy("node").sum("n_links").collect()
+    assert [r[1] for r in links] == [29] * 30
+
+
 def test_empty_table_and_clashing_columns(spark):
     schema = "doc_id long, text string, node long, shingles string, component_id string"
     empty = spark.createDataFrame([], schema)
