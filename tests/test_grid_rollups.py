@@ -26,3 +26,14 @@ def test_rollups_equal_those_of_the_full_grid(spark, data_dir, folder):
         cells.groupBy("week_start_date").agg(
             F.count_if("was_observed").alias("observed_rows"),
             *[F.count_if(label == name).alias(name) for name in grid.LABELS]))
+
+
+def test_unsold_pairs_are_made_where_they_are_used(spark):
+    """Far more pairs never sold than did, so no plan may shuffle them."""
+    current = spark.createDataFrame([(f"S{i % 7}", f"O{i}") for i in range(70)], "sku_id string, outlet_id string")
+    pairs = grid._unsold_pairs(current, current.select("sku_id").distinct(), current.select("outlet_id").distinct())
+    found = {tuple(r) for r in pairs.select("sku_id", "outlet_id").collect()}
+    assert pairs.count() == len(found) == 7 * 70 - 70
+    assert not found & {tuple(r) for r in current.collect()}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("BroadcastNestedLoopJoin")]
