@@ -159,6 +159,26 @@ def test_booster_is_deterministic_and_beats_the_mean():
     assert np.mean((a - y[150:]) ** 2) < 0.25 * np.var(y[150:])
 
 
+@pytest.mark.parametrize("rows", [9, 60, 170])
+def test_models_fitted_together_equal_single_ones(rows):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 12, size=(7, rows + 4, 6)).astype(float)
+    x[:3, :, 2] = 1.0
+    y = rng.poisson(9, size=(7, rows)).astype(float)
+    together = GradientBoostedTrees(n_trees=20).fit(x[:, :rows], y).predict(x)
+    for i in range(7):
+        assert np.array_equal(together[i], GradientBoostedTrees(n_trees=20).fit(x[i, :rows], y[i]).predict(x[i]))
+
+
+def test_batches_hold_whole_skus(monkeypatch):
+    monkeypatch.setattr(forecast, "BATCH_ROWS", 5)
+    skus = list("AAABBCCCCCCCDE")
+    frames = [pd.DataFrame({"sku_id": skus[i:i + 3], "n": range(i, min(i + 3, 14))}) for i in range(0, 14, 3)]
+    batches = list(forecast._whole_skus(frames))
+    assert [n for b in batches for n in b["n"]] == list(range(14))
+    assert sum(b["sku_id"].nunique() for b in batches) == 5 and len(batches) > 1
+
+
 def _brute_force_scores(docs: dict[int, str | None], query: str) -> dict[int, float]:
     def terms(text):
         toks = re.findall(r"[^\W]{2,}", text.lower())
