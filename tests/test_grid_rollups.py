@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
@@ -37,3 +39,25 @@ def test_unsold_pairs_are_made_where_they_are_used(spark):
     assert not found & {tuple(r) for r in current.collect()}
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("BroadcastNestedLoopJoin")]
+
+
+def test_sales_move_once_to_their_pairs(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [(start + dt.timedelta(weeks=i), "S", f"O{i % 2}", i % 3) for i in range(70)] + [(start, None, "O1", 1)]
+    current = spark.createDataFrame(rows, "week_start_date date, sku_id string, outlet_id string, units_sold int")
+    pairs = grid._sold_pairs(current, grid._week_index(current).cache(), 2)
+    for row in pairs.collect():
+        weeks = [i for i in range(70) if row.observed_bits[i // 64] >> i % 64 & 1]
+        assert weeks == list(range(int(row.outlet_id[1]), 70, 2))
+        assert row.weeks_sold == sum(i % 3 > 0 for i in weeks)
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Aggregate(keys=[sku_id") == 2  # before and after the one shuffle
+    assert "SortMergeJoin" not in plan
+
+
+def test_later_steps_do_not_read_the_grid(spark, data_dir, monkeypatch):
+    data = Datasets(spark, str(data_dir / "sf0.001"))
+    assert data.classified.columns
+    for name in ("rollup_by_sku_week", "kept_outlets"):
+        monkeypatch.delattr(grid, name)
+    assert data.rollup.count() > 0 and data.kept_outlets.count() > 0
