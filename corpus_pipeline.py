@@ -78,8 +78,9 @@ def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     if their bytes are not the text's."""
     ranks = token_ranks()
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    encoded = byte_bpe.encode_texts(docs.withColumn("digest", digest), ranks,
-                                    keep=["doc_id", "lang", "source", "digest"])
+    # Stored in between, or each task would run two Python workers at once, both with a tokenizer.
+    encoded = stored(byte_bpe.encode_texts(docs.withColumn("digest", digest), ranks,
+                                           keep=["doc_id", "lang", "source", "digest"]), "encoded")
     same = F.sha2("decoded", 256) == F.col("digest")
     return (byte_bpe.decode_tokens(encoded, ranks)
             .withColumn("n_tokens", F.when(same, F.size("token_ids").cast("long")).otherwise(

@@ -45,3 +45,11 @@ def test_a_corpus_without_languages_is_kept(spark, invent, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert run(spark, tmp_path, []) == []
+
+
+def test_tokens_need_one_python_worker_at_a_time(spark, invent):
+    docs = spark.createDataFrame([(1, " ".join(invent(30, "t")), "aa", "s")],
+                                 "doc_id long, text string, lang string, source string")
+    made = corpus_pipeline.tokens(spark, docs, "")
+    assert made._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+    assert made.first().n_tokens > 0
