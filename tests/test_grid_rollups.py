@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from shelfwise.operators import grid
+from shelfwise.plans.backtest_jobs import Backtest
 from shelfwise.plans.context import Datasets
+from shelfwise.session import reuse
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -55,6 +57,15 @@ def test_sales_move_once_to_their_pairs(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_sales_are_added_up_once_for_their_outlets_and_once_for_the_backtest(spark, data_dir):
+    data = Datasets(spark, str(data_dir / "sf0.001"))
+    index = reuse(grid._week_index(data.current_sales))
+    outlets = grid._outlet_side(data.current_sales, data.outlets, index, reuse(grid._week_row(index)))
+    sales = set(data.current_sales.inputFiles())
+    assert sales and not sales & set(outlets.inputFiles())
+    assert not sales & set(Backtest(data).scores().inputFiles())
+
+
 def test_later_steps_do_not_read_the_grid(spark, data_dir, monkeypatch):
     data = Datasets(spark, str(data_dir / "sf0.001"))
     assert data.classified.columns
